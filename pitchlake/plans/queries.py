@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake import schema as S
-from pitchlake.operators import seasons
-from pitchlake.plans import jobs
+from pitchlake.functions.columns import season_year
+from pitchlake.operators import cleaning, current, estimates, odds, quality, results, seasons
+from pitchlake.plans import jobs, reports
 from pitchlake.session import run_folder
-from pitchlake.sources import tables
+from pitchlake.sources import lake, tables
 
 
 def _season_table_job(spark: SparkSession, folder: str, perspective: str) -> DataFrame:
@@ -60,3 +61,210 @@ def merge_side_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def season_bounds(spark: SparkSession, folder: str) -> DataFrame:
     return seasons.season_bounds(tables.match_records(spark, folder))
+
+
+# Dashboard views over the season table ---------------------------------------------------
+
+def outcome_overview(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.outcome_overview(season_table(spark, folder))
+
+
+def shooting_efficiency(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.shooting(season_table(spark, folder))
+
+
+def discipline_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.discipline(season_table(spark, folder))
+
+
+DASHBOARD_SEASONS = ("2019-2020", "2020-2021")
+
+
+def season_team_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """The season table restricted to the 2019-2020 and 2020-2021 seasons, all teams."""
+    return reports.select_seasons_teams(season_table(spark, folder), seasons=DASHBOARD_SEASONS)
+
+
+# Cleaning and side operators --------------------------------------------------------------
+
+def drop_time_and_odds(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.drop_time_and_odds(tables.match_records(spark, folder))
+
+
+def fill_half_time_goals(spark: SparkSession, folder: str) -> DataFrame:
+    return drop_time_and_odds(spark, folder).transform(cleaning.fill_half_time_goals)
+
+
+def fill_stat_sentinel(spark: SparkSession, folder: str) -> DataFrame:
+    return drop_time_and_odds(spark, folder).transform(cleaning.fill_stat_sentinel)
+
+
+def mask_stat_sentinel(spark: SparkSession, folder: str) -> DataFrame:
+    return drop_time_and_odds(spark, folder).transform(cleaning.mask_stat_sentinel)
+
+
+def outcome_flags(spark: SparkSession, folder: str) -> DataFrame:
+    records = tables.match_records(spark, folder)
+    return seasons.outcome_flags(records).select(
+        S.DIVISION, S.DATE, S.HOME_TEAM, S.AWAY_TEAM, S.LOADED_AT, S.RESULT, "is_h", "is_a", "is_d")
+
+
+def team_side_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return seasons.team_side_rows(tables.match_records(spark, folder))
+
+
+# Results over current matches -------------------------------------------------------------
+
+def _played(spark: SparkSession, folder: str, columns=()) -> DataFrame:
+    return current.played_matches(tables.match_records(spark, folder), columns)
+
+
+def _league_played(spark: SparkSession, folder: str, columns=()) -> DataFrame:
+    return current.league_only(_played(spark, folder, columns), tables.competitions(spark, folder))
+
+
+def league_standings(spark: SparkSession, folder: str) -> DataFrame:
+    return results.league_standings(_league_played(spark, folder))
+
+
+def head_to_head_records(spark: SparkSession, folder: str) -> DataFrame:
+    return results.head_to_head(_played(spark, folder))
+
+
+def team_recent_form(spark: SparkSession, folder: str) -> DataFrame:
+    return results.recent_form(_played(spark, folder))
+
+
+def cumulative_points_progression(spark: SparkSession, folder: str) -> DataFrame:
+    return results.cumulative_points(_league_played(spark, folder))
+
+
+def home_advantage_by_season(spark: SparkSession, folder: str) -> DataFrame:
+    return results.home_advantage(_played(spark, folder))
+
+
+def scoreline_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    return results.scoreline_frequency(_played(spark, folder))
+
+
+def half_time_full_time_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return results.half_time_full_time(_played(spark, folder, S.HALF_TIME_GOALS))
+
+
+def comeback_wins(spark: SparkSession, folder: str) -> DataFrame:
+    return results.comebacks(_played(spark, folder, S.HALF_TIME_GOALS))
+
+
+def rest_days_between_matches(spark: SparkSession, folder: str) -> DataFrame:
+    return results.rest_days(_played(spark, folder))
+
+
+def clean_sheets_per_team_season(spark: SparkSession, folder: str) -> DataFrame:
+    return results.clean_sheets(_played(spark, folder))
+
+
+def unbeaten_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    return results.longest_runs(_league_played(spark, folder))
+
+
+def goals_per_match_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return results.goals_trend(_played(spark, folder), tables.competitions(spark, folder))
+
+
+def competition_summary(spark: SparkSession, folder: str) -> DataFrame:
+    cur = current.current_matches(tables.match_records(spark, folder),
+                                  [*S.MATCH_KEY, S.SEASON, S.HOME_GOALS, S.AWAY_GOALS])
+    cur = cur.withColumn("season_year", season_year(S.SEASON))
+    return results.competition_summary(cur, tables.competitions(spark, folder))
+
+
+# Betting markets ----------------------------------------------------------------------------
+
+ODDS_3WAY = ("B365HomeTeam", "B365Draw", "B365AwayTeam")
+
+
+def _current_with_year(spark: SparkSession, folder: str, columns) -> DataFrame:
+    cur = current.current_matches(tables.match_records(spark, folder), [*S.MATCH_KEY, S.SEASON, *columns])
+    return cur.withColumn("season_year", season_year(S.SEASON))
+
+
+def bookmaker_margin(spark: SparkSession, folder: str) -> DataFrame:
+    return odds.bookmaker_margin(_current_with_year(spark, folder, ODDS_3WAY))
+
+
+def implied_probability_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    return odds.calibration(_played(spark, folder, ODDS_3WAY))
+
+
+def favourite_win_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return odds.favourite_win_rate(_played(spark, folder, ODDS_3WAY))
+
+
+def flat_stake_returns(spark: SparkSession, folder: str) -> DataFrame:
+    return odds.flat_stake_returns(_played(spark, folder, ODDS_3WAY))
+
+
+def over_under_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return odds.over_under(_played(spark, folder, (odds.OVER, odds.UNDER)))
+
+
+def best_price_spread(spark: SparkSession, folder: str) -> DataFrame:
+    cols = [c for pair in odds.MARKET_PAIRS for c in pair]
+    return odds.best_price_spread(_current_with_year(spark, folder, cols))
+
+
+# Data quality -------------------------------------------------------------------------------
+
+def data_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.completeness_profile(tables.match_records(spark, folder))
+
+
+def exact_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.exact_duplicates(tables.match_records(spark, folder))
+
+
+def conflicting_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.redelivery_changes(tables.match_records(spark, folder))
+
+
+def team_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.name_variants(tables.match_records(spark, folder))
+
+
+def season_label_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.season_label_anomalies(tables.match_records(spark, folder))
+
+
+def matches_outside_season_window(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.outside_season_window(tables.match_records(spark, folder))
+
+
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.late_arrivals(tables.match_records(spark, folder))
+
+
+def match_rows_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Failing rows with their broken rules, written to the quarantine zone and read back."""
+    root = run_folder(spark, "validation")
+    failing = quality.failing_rows(tables.match_records(spark, folder))
+    lake.publish(failing, root, "quarantine", "match_rows")
+    return lake.read_object(spark, root, "quarantine", "match_rows")
+
+
+# Estimates and fits -------------------------------------------------------------------------
+
+def approx_distinct_teams_per_season(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.distinct_teams_per_season(tables.match_records(spark, folder))
+
+
+def approx_goal_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.goal_quantiles(tables.match_records(spark, folder))
+
+
+def sampled_season_goal_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.sampled_goal_totals(tables.match_records(spark, folder))
+
+
+def goals_from_shots_regression(spark: SparkSession, folder: str) -> DataFrame:
+    played = _played(spark, folder, ("HomeTeamShotsOnTarget", "AwayTeamShotsOnTarget"))
+    return estimates.least_squares_line(estimates.goals_on_target_points(played), "x", "y", S.DIVISION)
