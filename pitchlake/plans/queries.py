@@ -10,13 +10,14 @@ Scratch output goes to a fresh run folder below the session's work root.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchlake import schema as S
 from pitchlake.functions.columns import season_year
 from pitchlake.operators import cleaning, current, estimates, odds, quality, results, seasons
-from pitchlake.plans import jobs, reports
+from pitchlake.plans import ingest, jobs, reports
 from pitchlake.session import run_folder
-from pitchlake.sources import lake, tables
+from pitchlake.sources import lake, landing, tables
 
 
 def _season_table_job(spark: SparkSession, folder: str, perspective: str) -> DataFrame:
@@ -268,3 +269,129 @@ def sampled_season_goal_totals(spark: SparkSession, folder: str) -> DataFrame:
 def goals_from_shots_regression(spark: SparkSession, folder: str) -> DataFrame:
     played = _played(spark, folder, ("HomeTeamShotsOnTarget", "AwayTeamShotsOnTarget"))
     return estimates.least_squares_line(estimates.goals_on_target_points(played), "x", "y", S.DIVISION)
+
+
+# Landed CSV files ---------------------------------------------------------------------------
+
+def ingest_landing_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed rows of landed CSV files, written to the raw zone with bad lines quarantined."""
+    cfg = jobs.LakeConfig(root=run_folder(spark, "ingest"))
+    return ingest.ingest_landing(spark, tables.landing_lines(spark, folder), cfg)
+
+
+def csv_cell_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.cells(tables.landing_lines(spark, folder))
+
+
+def rename_dotted_headers(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.header_fields(tables.landing_lines(spark, folder))
+
+
+def time_as_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Kick-off time as written, for accepted lines of files that have a Time column."""
+    lines = tables.landing_lines(spark, folder)
+    accepted = landing.accepted_rows(landing.typed_lines(lines))
+    with_time = landing.headers(lines).where(F.array_contains("renamed", S.TIME)).select("file_name")
+    return accepted.join(with_time, "file_name", "left_semi").select("file_name", "line_no", S.TIME)
+
+
+def landing_file_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    lines = tables.landing_lines(spark, folder)
+    return landing.file_manifest(lines, landing.typed_lines(lines))
+
+
+def landing_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.schema_drift(tables.landing_lines(spark, folder))
+
+
+def csv_to_parquet_convert(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_folder(spark, "converted")
+    return ingest.convert_landing_files(spark, tables.landing_lines(spark, folder), out)
+
+
+def monthly_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Full reload: ingest landed files, rebuild the partitioned table, rebuild the season table."""
+    cfg = jobs.LakeConfig(root=run_folder(spark, "refresh"))
+    return ingest.monthly_refresh(spark, tables.match_records(spark, folder),
+                                  tables.landing_lines(spark, folder), cfg)
+
+
+# Lake zones and catalog tables --------------------------------------------------------------
+
+def publish_lake_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish all rows as raw/matches, then republish only rows from 2020 on under the same name."""
+    root = run_folder(spark, "publish")
+    records = tables.match_records(spark, folder)
+    lake.publish(records, root, "raw", "matches")
+    lake.publish(records.where(F.col(S.DATE) >= F.lit("2020-01-01").cast("date")), root, "raw", "matches")
+    return lake.read_object(spark, root, "raw", "matches")
+
+
+def external_table_over_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """One raw object per competition, then an external table over raw/*.parquet."""
+    root = run_folder(spark, "external")
+    lake.publish_split(tables.match_records(spark, folder), root, "raw", S.DIVISION)
+    lake.external_table(spark, "raw.match_records_by_division", f"{root}/raw/*.parquet")
+    return lake.scan_table(spark, "raw.match_records_by_division", S.RECORD_COLUMNS)
+
+
+def _partitioned(spark: SparkSession, folder: str, name: str) -> str:
+    cfg = jobs.LakeConfig(root=run_folder(spark, "partitioned"))
+    lake.replace_partitioned_table(tables.match_records(spark, folder), name, cfg.table_location(name))
+    return name
+
+
+def partitioned_replace_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    return lake.partition_counts(spark, _partitioned(spark, folder, "lake.matches_by_date"))
+
+
+DATE_RANGE = ("2020-03-01", "2020-05-31")
+
+
+def date_range_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of 1 March to 31 May 2020 read from the date-partitioned table (partitions pruned)."""
+    name = _partitioned(spark, folder, "lake.matches_by_date")
+    return lake.scan_date_range(spark, name, *DATE_RANGE)
+
+
+def warehouse_partitioned_load(spark: SparkSession, folder: str) -> DataFrame:
+    cfg = jobs.LakeConfig(root=run_folder(spark, "warehouse"))
+    lake.publish(tables.match_records(spark, folder), cfg.root, cfg.raw_zone, "match_records")
+    return ingest.warehouse_load(spark, cfg)
+
+
+def warehouse_table_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """match_records registered as catalog table raw.match_records, read by that name."""
+    lake.external_table(spark, "raw.match_records", tables.table_path(folder, "match_records"))
+    return lake.scan_table(spark, "raw.match_records")
+
+
+def season_stats_snappy_sink(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_folder(spark, "snappy")
+    lake.publish(season_table(spark, folder).select(*S.SEASON_TABLE_COLUMNS), root, "transformed",
+                 S.SEASON_TABLE_NAME, compression="snappy")
+    return lake.read_object(spark, root, "transformed", S.SEASON_TABLE_NAME)
+
+
+TRUNCATE_SPLIT = "2010-01-01"
+SECOND_LOAD_COLUMNS = (S.DATE, S.DIVISION, S.HOME_TEAM, S.AWAY_TEAM, S.HOME_GOALS, S.AWAY_GOALS)
+
+
+def truncate_and_load_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Load rows before 2010 into lake.matches, then replace them with later rows and six columns."""
+    cfg = jobs.LakeConfig(root=run_folder(spark, "truncate"))
+    records = tables.match_records(spark, folder)
+    split = F.lit(TRUNCATE_SPLIT).cast("date")
+    location = cfg.table_location("lake.matches")
+    first = lake.publish(records.where(F.col(S.DATE) < split), cfg.root, "raw", "first_load")
+    lake.truncate_and_load(spark, first, "lake.matches", location)
+    second = lake.publish(records.where(F.col(S.DATE) >= split).select(*SECOND_LOAD_COLUMNS),
+                          cfg.root, "raw", "second_load")
+    return lake.truncate_and_load(spark, second, "lake.matches", location)
+
+
+def csv_write_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """All match rows written as CSV with a header, then read back with the declared types."""
+    path = run_folder(spark, "csv") + "/match_records.csv"
+    lake.write_csv(tables.match_records(spark, folder).select(*S.RECORD_COLUMNS), path)
+    return lake.read_csv(spark, path)

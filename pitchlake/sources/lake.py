@@ -145,3 +145,50 @@ def read_csv(spark: SparkSession, path: str, fields: Sequence[tuple[str, T.DataT
             c = c.cast(dtype)
         out.append(c.alias(name))
     return raw.select(*out)
+
+
+def scan_date_range(spark: SparkSession, name: str, start: str, end: str, column: str = S.DATE,
+                    columns: Sequence[str] = S.RECORD_COLUMNS) -> DataFrame:
+    """Rows of a date-partitioned table with ``start <= column <= end``.
+
+    The bounds are literals on the partition column, so only the partitions
+    inside the range are listed and read.
+    """
+    lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
+    return scan_table(spark, name).where((F.col(column) >= lo) & (F.col(column) <= hi)).select(*columns)
+
+
+def publish_split(df: DataFrame, root: str, zone: str, by: str, manifest: str = "objects.txt") -> list[str]:
+    """Publish one object ``<root>/<zone>/<value>.parquet`` per value of column ``by``.
+
+    One partitioned write produces all objects in parallel (no scan per
+    value); each partition folder is then moved to its object name, and a
+    text manifest listing the objects is written beside them.  Objects keep
+    the ``by`` column.  Returns the object names.
+    """
+    import posixpath
+    import uuid
+    from urllib.parse import unquote
+
+    import pyarrow.fs as pafs
+
+    key = "_object"
+    staging = f"{root.rstrip('/')}/{zone}/_staging-{uuid.uuid4().hex[:12]}"
+    df.withColumn(key, F.col(by).cast("string")).write.mode("overwrite").partitionBy(key).parquet(staging)
+    fs, base = pafs.FileSystem.from_uri(staging)
+    zone_dir = posixpath.dirname(base)
+    names = []
+    for info in fs.get_file_info(pafs.FileSelector(base)):
+        leaf = posixpath.basename(info.path)
+        if info.type != pafs.FileType.Directory or not leaf.startswith(key + "="):
+            continue
+        value = unquote(leaf[len(key) + 1:])
+        target = posixpath.join(zone_dir, f"{value}.parquet")
+        if fs.get_file_info(target).type != pafs.FileType.NotFound:
+            raise FileExistsError(f"object already published: {target}")
+        fs.move(info.path, target)
+        names.append(value)
+    fs.delete_dir(base)
+    with fs.open_output_stream(posixpath.join(zone_dir, manifest)) as out:
+        out.write(("\n".join(sorted(names)) + "\n").encode())
+    return sorted(names)
