@@ -51,7 +51,8 @@ def outcome_flags(df: DataFrame, result: str = S.RESULT) -> DataFrame:
     return df.withColumns({"is_h": flag(r == "H"), "is_a": flag(r == "A"), "is_d": flag(r == "D")})
 
 
-def _side_struct(side: str, perspective: str) -> Column:
+def side_struct(side: str, perspective: str) -> Column:
+    """One side of a match as a struct: side, Team, goals, outcome flags and masked statistics."""
     prefix = "Home" if side == "home" else "Away"
     team = S.HOME_TEAM if side == "home" else S.AWAY_TEAM
     goals = S.HOME_GOALS if side == "home" else S.AWAY_GOALS
@@ -77,11 +78,12 @@ def team_side_rows(df: DataFrame, keep: Sequence[str] = (S.DIVISION, S.DATE, S.S
     Statistics are masked (NULL and the sentinel become NULL).  ``keep`` names
     the match columns copied onto both rows.
     """
-    sides = F.array(_side_struct("home", perspective), _side_struct("away", perspective))
+    sides = F.array(side_struct("home", perspective), side_struct("away", perspective))
     return df.select(*keep, F.inline(sides))
 
 
-def _aggregates() -> list[Column]:
+def season_aggregates() -> list[Column]:
+    """The eleven season measures over side rows."""
     aggs = [
         F.sum("goals").alias("TotalGoals"),
         F.count("Team").alias("TotalMatch"),
@@ -96,8 +98,8 @@ def _aggregates() -> list[Column]:
 def side_totals(df: DataFrame, side: str, perspective: str = "team",
                 by: Sequence[str] = (S.SEASON,)) -> DataFrame:
     """Totals of one side per season and team (``side`` is 'home' or 'away')."""
-    rows = df.select(*by, F.inline(F.array(_side_struct(side, perspective))))
-    return rows.groupBy(*by, "Team").agg(*_aggregates())
+    rows = df.select(*by, F.inline(F.array(side_struct(side, perspective))))
+    return rows.groupBy(*by, "Team").agg(*season_aggregates())
 
 
 def merge_side_totals(totals: DataFrame, by: Sequence[str] = (S.SEASON,)) -> DataFrame:
@@ -133,7 +135,7 @@ def season_table(df: DataFrame, perspective: str = "team",
     ``by`` must end with the season column; pass ``(Division, Season)`` for a
     per-competition table.
     """
-    sides = df.select(*by, F.inline(F.array(_side_struct("home", perspective),
-                                            _side_struct("away", perspective))))
-    totals = sides.groupBy(*by, "Team").agg(*_aggregates())
+    sides = df.select(*by, F.inline(F.array(side_struct("home", perspective),
+                                            side_struct("away", perspective))))
+    totals = sides.groupBy(*by, "Team").agg(*season_aggregates())
     return totals.transform(with_season_bounds, by[-1])

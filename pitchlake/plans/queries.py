@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pitchlake import schema as S
 from pitchlake.functions.columns import season_year
 from pitchlake.operators import cleaning, current, estimates, odds, quality, results, seasons
-from pitchlake.plans import ingest, jobs, reports
+from pitchlake.plans import incremental, ingest, jobs, reports
 from pitchlake.session import run_folder
 from pitchlake.sources import lake, landing, tables
 
@@ -395,3 +395,21 @@ def csv_write_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     path = run_folder(spark, "csv") + "/match_records.csv"
     lake.write_csv(tables.match_records(spark, folder).select(*S.RECORD_COLUMNS), path)
     return lake.read_csv(spark, path)
+
+
+# Incremental maintenance --------------------------------------------------------------------
+
+REPLAY_BATCHES = 4
+
+
+def match_upsert_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Current-state match table built by merging deliveries in load-order batches."""
+    path = run_folder(spark, "current") + "/matches"
+    return incremental.upsert_latest(spark, tables.match_records(spark, folder), path, REPLAY_BATCHES)
+
+
+def season_stats_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Season table kept current by recomputing only the rows each delivery batch touches."""
+    path = run_folder(spark, "season-incremental") + "/" + S.SEASON_TABLE_NAME
+    return incremental.incremental_season_table(spark, tables.match_records(spark, folder), path,
+                                                REPLAY_BATCHES)

@@ -113,6 +113,10 @@ SEASON_MEASURES = (
 STAT_TOTALS = dict(zip(SEASON_MEASURES[5:], STAT_STEMS))
 SEASON_BOUNDS = ("SeasonStartDate", "SeasonEndDate")
 SEASON_TABLE_COLUMNS = ("Season", "Team") + SEASON_MEASURES + SEASON_BOUNDS
+SEASON_TABLE_SCHEMA = T.StructType(
+    [T.StructField("Season", T.StringType()), T.StructField("Team", T.StringType())]
+    + [T.StructField(m, T.LongType()) for m in SEASON_MEASURES]
+    + [T.StructField(b, T.DateType()) for b in SEASON_BOUNDS])
 
 # Name of the published season table and of its Parquet object.
 SEASON_TABLE_NAME = "team_wise_season_stats"
