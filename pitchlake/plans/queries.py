@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pitchlake import schema as S
 from pitchlake.functions.columns import season_year
-from pitchlake.operators import cleaning, current, estimates, odds, quality, results, seasons
+from pitchlake.operators import cleaning, current, estimates, models, odds, quality, ratings, results, seasons
 from pitchlake.plans import incremental, ingest, jobs, reports
 from pitchlake.session import run_folder
 from pitchlake.sources import lake, landing, tables
@@ -413,3 +413,25 @@ def season_stats_incremental_merge(spark: SparkSession, folder: str) -> DataFram
     path = run_folder(spark, "season-incremental") + "/" + S.SEASON_TABLE_NAME
     return incremental.incremental_season_table(spark, tables.match_records(spark, folder), path,
                                                 REPLAY_BATCHES)
+
+
+# Ratings and models -------------------------------------------------------------------------
+
+def elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.elo(_league_played(spark, folder))
+
+
+def team_dominance_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.pagerank(_played(spark, folder))
+
+
+def massey_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.massey(_league_played(spark, folder))
+
+
+def poisson_team_strength(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.poisson_strength(_league_played(spark, folder))
+
+
+def outcome_model_from_odds(spark: SparkSession, folder: str) -> DataFrame:
+    return models.outcome_model(_played(spark, folder, ODDS_3WAY))
