@@ -95,7 +95,8 @@ def cells(lines: DataFrame) -> DataFrame:
 def _as_count(cell: Column) -> tuple[Column, Column]:
     """(int value, is_bad) for a count cell: '3' and '3.0' are 3; '3.7' or 'abc' are bad."""
     number = cell.try_cast("double")
-    whole = number.isNotNull() & ~F.isnan(number) & (number == F.floor(number))
+    in_range = (number >= -2147483648.0) & (number <= 2147483647.0)
+    whole = number.isNotNull() & ~F.isnan(number) & in_range & (number == F.floor(number))
     bad = cell.isNotNull() & ~whole
     return F.when(whole, number.cast("int")), bad
 
