@@ -135,9 +135,11 @@ def plan_text(df) -> str:
 def test_plan_has_one_shuffle_and_no_python(spark, odd):
     from pitchlake.sources import tables
     plan = plan_text(seasons.season_table(tables.match_records(spark, odd)))
-    assert plan.count("Exchange") == 1
+    assert plan.count("hashpartitioning(") == 1
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert plan.count("Scan parquet") == 1
+    assert plan.count("ReadSchema:") == 1
+    read = plan.split("ReadSchema: struct<")[1].split(">")[0]
+    assert "B365HomeTeam" not in read and "LoadedAt" not in read
 
 
 def test_cleaning_steps(spark):
