@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,9 +31,13 @@ def ingest_landing(spark: SparkSession, lines: DataFrame, cfg: LakeConfig, name:
     reason) and ``quarantine/<name>_files`` (refused files).  A rerun replaces
     all three objects.
     """
-    typed = landing.typed_lines(lines)
-    lake.publish(landing.accepted_rows(typed), cfg.root, cfg.raw_zone, name)
-    lake.publish(landing.quarantined_lines(typed), cfg.root, cfg.quarantine_zone, f"{name}_lines")
+    # Parsed once, then split into the accepted and quarantined outputs.
+    typed = landing.typed_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        lake.publish(landing.accepted_rows(typed), cfg.root, cfg.raw_zone, name)
+        lake.publish(landing.quarantined_lines(typed), cfg.root, cfg.quarantine_zone, f"{name}_lines")
+    finally:
+        typed.unpersist()
     lake.publish(landing.rejected_files(lines), cfg.root, cfg.quarantine_zone, f"{name}_files")
     return lake.read_object(spark, cfg.root, cfg.raw_zone, name)
 

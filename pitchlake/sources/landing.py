@@ -9,9 +9,10 @@ whole-stage code generation:
   their quotes (a doubled quote inside stands for one quote);
 * line 1 is the header, joined back to the data lines of its file by name.
 
-The header side has one row per file, so the join is small on one side;
-adaptive execution broadcasts it once measured, or splits a very large file
-over several tasks when it falls back to a sort-merge join.
+The header side has one row per file.  It is broadcast after a row-count
+check (``broadcast_if_small``), so the lines are never shuffled for the
+join; beyond the bound the join falls back to a shuffle join in which
+adaptive execution splits a very large file over several tasks.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitchlake import schema as S
+from pitchlake.operators.joins import broadcast_if_small
 
 # A comma followed by an even number of double quotes up to the end of the line.
 OUTSIDE_QUOTES_COMMA = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
@@ -43,15 +45,15 @@ def clean_text(lines: DataFrame) -> DataFrame:
 
 def unquote(field: Column) -> Column:
     """Remove surrounding double quotes and undo doubled inner quotes."""
-    inner = F.regexp_extract(field, '^"(.*)"$', 1)
-    return F.when(field.rlike('^".*"$'), F.regexp_replace(inner, '""', '"')).otherwise(field)
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    inner = F.substring(field, F.lit(2), F.length(field) - 2)
+    return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(field)
 
 
 def split_fields(text: Column) -> Column:
-    """Fields of one CSV line; lines without quotes take the plain split."""
-    parts = F.when(text.contains('"'), F.split(text, OUTSIDE_QUOTES_COMMA, -1)).otherwise(
-        F.split(text, ",", -1))
-    return F.transform(parts, unquote)
+    """Fields of one CSV line; lines without quotes take the plain (code-generated) split."""
+    quoted = F.transform(F.split(text, OUTSIDE_QUOTES_COMMA, -1), unquote)
+    return F.when(text.contains('"'), quoted).otherwise(F.split(text, ",", -1))
 
 
 def rename_header(names: Column, mapping: dict[str, str] = S.DOTTED_HEADER_RENAMES) -> Column:
@@ -76,7 +78,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
     """Non-blank data lines (line 2 on) with their fields, joined to their file's header."""
     body = clean_text(lines.where(F.col("line_no") > 1)).where(F.col("text") != "")
     body = body.select("file_name", "line_no", "line", split_fields(F.col("text")).alias("fields"))
-    return body.join(headers(lines), "file_name")
+    return body.join(broadcast_if_small(headers(lines)), "file_name")
 
 
 def cells(lines: DataFrame) -> DataFrame:
@@ -92,36 +94,59 @@ def cells(lines: DataFrame) -> DataFrame:
                       null_token(value).alias("value"))
 
 
+# Whole numbers of up to nine digits, optionally written with a zero fraction.
+WHOLE_NUMBER = r"^\s*[+-]?[0-9]{1,9}(\.0+)?\s*$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DAY_FIRST_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+
+
 def _as_count(cell: Column) -> tuple[Column, Column]:
-    """(int value, is_bad) for a count cell: '3' and '3.0' are 3; '3.7' or 'abc' are bad."""
-    number = cell.try_cast("double")
-    in_range = (number >= -2147483648.0) & (number <= 2147483647.0)
-    whole = number.isNotNull() & ~F.isnan(number) & in_range & (number == F.floor(number))
-    bad = cell.isNotNull() & ~whole
-    return F.when(whole, number.cast("int")), bad
+    """(int value, is_bad) for a count cell: '3' and '3.0' are 3; '3.7' or 'abc' are bad.
+
+    The text is checked with a pattern before the cast, so malformed cells
+    never take the cast's slow failure path.
+    """
+    ok = cell.rlike(WHOLE_NUMBER)
+    value = F.when(ok, F.regexp_replace(cell, r"\.0+\s*$", "").cast("int"))
+    return value, cell.isNotNull() & ~ok
 
 
 def _as_date(cell: Column) -> Column:
-    return F.coalesce(F.try_to_date(cell, "yyyy-MM-dd"), F.try_to_date(cell, "dd/MM/yyyy"))
+    """Dates written YYYY-MM-DD or DD/MM/YYYY; anything else is NULL."""
+    return (F.when(cell.rlike(ISO_DATE), F.try_to_date(cell, "yyyy-MM-dd"))
+             .when(cell.rlike(DAY_FIRST_DATE), F.try_to_date(cell, "dd/MM/yyyy")))
 
 
 TEXT_COLUMNS = (S.SEASON, S.TIME, S.HOME_TEAM, S.AWAY_TEAM, S.RESULT) + S.EXTRA_TEXT_COLUMNS
 OUTPUT_COLUMNS = ("file_name", "line_no") + S.MATCH_COLUMNS + S.EXTRA_TEXT_COLUMNS
 
 
+def _position_column(name: str) -> str:
+    return f"pos_{name}"
+
+
 def typed_lines(lines: DataFrame) -> DataFrame:
     """Typed match columns of every data line of ``.csv`` files, with a quarantine reason.
 
+    Each target column's field position is resolved once per file on its
+    header row, so typing a line is a constant-time array lookup per cell.
     ``reason`` is NULL for an accepted line, ``field_count`` for a line whose
     number of fields differs from the header, and ``bad_count:<columns>`` for
     a count cell that is fractional or not a number.
     """
-    csv = data_lines(lines.where(is_csv_name()))
-    width_ok = F.size("fields") == F.size("renamed")
-    by_name = F.when(width_ok, F.map_from_arrays(F.col("renamed"), F.col("fields")))
+    targets = [name for name, _ in S.MATCH_FIELDS] + list(S.EXTRA_TEXT_COLUMNS)
+    csv_lines = lines.where(is_csv_name())
+    head = headers(csv_lines).select(
+        "file_name", F.size("renamed").alias("width"),
+        *[F.array_position("renamed", F.lit(n)).cast("int").alias(_position_column(n)) for n in targets])
+    body = clean_text(csv_lines.where(F.col("line_no") > 1)).where(F.col("text") != "")
+    body = body.select("file_name", "line_no", "line", split_fields(F.col("text")).alias("fields"))
+    csv = body.join(broadcast_if_small(head), "file_name")
+    width_ok = F.size("fields") == F.col("width")
 
     def cell(name: str) -> Column:
-        return null_token(F.element_at(by_name, F.lit(name)))
+        pos = F.col(_position_column(name))
+        return null_token(F.when(width_ok & (pos > 0), F.element_at(F.col("fields"), pos)))
 
     typed, bad = {}, []
     for name, dtype in S.MATCH_FIELDS:
@@ -138,9 +163,10 @@ def typed_lines(lines: DataFrame) -> DataFrame:
         typed[name] = value
     for name in S.EXTRA_TEXT_COLUMNS:
         typed[name] = cell(name)
-    bad_counts = F.array_compact(F.array(*bad))
+    # concat_ws skips NULLs, so this lists just the bad count columns.
+    bad_counts = F.concat_ws(",", *bad)
     reason = (F.when(~width_ok, F.lit("field_count"))
-               .when(F.size(bad_counts) > 0, F.concat(F.lit("bad_count:"), F.array_join(bad_counts, ","))))
+               .when(bad_counts != "", F.concat(F.lit("bad_count:"), bad_counts)))
     return csv.select("file_name", "line_no", "line", *[v.alias(k) for k, v in typed.items()],
                       reason.alias("reason"))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
-import math
+import re
 
 import pandas as pd
 
@@ -31,15 +31,13 @@ def _clean(line: str, first: bool) -> str:
 
 
 def _count(cell):
+    """Whole numbers, optionally written with a zero fraction ('3' or '3.0')."""
     if cell is None:
         return None, False
-    try:
-        x = float(cell)
-    except ValueError:
-        return None, True
-    if math.isnan(x) or math.isinf(x) or x != math.floor(x) or abs(x) > 2**31 - 1:
+    whole = re.fullmatch(r"\s*([+-]?[0-9]+)(\.0+)?\s*", cell)
+    if not whole or not -(2**31) <= int(whole.group(1)) <= 2**31 - 1:
         return None, True
-    return int(x), False
+    return int(whole.group(1)), False
 
 
 def _double(cell):
