@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pitchlake import schema as S
 from pitchlake.functions.columns import points, score_outcome, season_year
+from pitchlake.operators.joins import broadcast_if_small
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str] = S.MATCH_KEY, order: str = S.LOADED_AT,
@@ -55,12 +56,11 @@ def played_matches(records: DataFrame, columns: Sequence[str] = ()) -> DataFrame
 def league_only(matches: DataFrame, competitions: DataFrame, kind: str = "league") -> DataFrame:
     """Keep matches of competitions of one kind.
 
-    The competition register holds one row per competition, so the semi-join
-    side is small; adaptive execution broadcasts it after measuring it and
-    falls back to a shuffle join otherwise.
+    The competition register holds one row per competition; it is broadcast
+    after a row-count check, so the matches are not shuffled for the join.
     """
     codes = competitions.where(F.col("kind") == kind).select(F.col("comp_code").alias(S.DIVISION))
-    return matches.join(codes, S.DIVISION, "left_semi")
+    return matches.join(broadcast_if_small(codes), S.DIVISION, "left_semi")
 
 
 def team_match_rows(matches: DataFrame, keep: Sequence[str] = (S.DIVISION, S.DATE, "season_year")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pitchlake import schema as S
 from pitchlake.functions.columns import score_outcome
 from pitchlake.operators.current import team_match_rows
+from pitchlake.operators.joins import broadcast_if_small
 
 TABLE = (S.DIVISION, "season_year")
 
@@ -193,7 +194,7 @@ def longest_runs(matches: DataFrame) -> DataFrame:
 def goals_trend(matches: DataFrame, competitions: DataFrame) -> DataFrame:
     """Goals per match by season_year and competition kind."""
     kinds = competitions.select(F.col("comp_code").alias(S.DIVISION), "kind")
-    joined = matches.join(kinds, S.DIVISION)
+    joined = matches.join(broadcast_if_small(kinds), S.DIVISION)
     return joined.groupBy("season_year", "kind").agg(
         F.count(F.lit(1)).alias("matches"),
         F.sum(F.col(S.HOME_GOALS) + F.col(S.AWAY_GOALS)).cast("bigint").alias("goals"),
