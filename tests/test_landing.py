@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pitchlake import schema as S
 from pitchlake.plans import ingest
+from pitchlake.plans import queries as q
 from pitchlake.plans.jobs import LakeConfig
 from pitchlake.session import run_folder
 from pitchlake.sources import landing, tables
@@ -93,3 +94,51 @@ def test_convert_writes_one_object_per_file(spark, small):
         assert table.num_rows == r.rows == stats[name]["n_lines"] - 1 - stats[name]["blank"]
     with pytest.raises(ValueError, match="not a CSV file name"):
         ingest.convert_landing_file(spark, lines, "landing/x/y.csv.part", out_root)
+
+
+def _plain_cells(folder):
+    """Every (file, line, position) -> (column, value) of .csv files, read with the csv module."""
+    import pandas as pd
+    lines = pd.read_parquet(f"{folder}/landing_lines.parquet")
+    out = {}
+    for name, g in lines.groupby("file_name"):
+        if not name.endswith(".csv"):
+            continue
+        g = g.sort_values("line_no")
+        texts = [(int(n), brute._clean(t, int(n) == 1)) for n, t in zip(g["line_no"], g["line"])]
+        header = brute._fields(dict(texts).get(1, ""))
+        for n, t in texts:
+            if n == 1 or t == "":
+                continue
+            fields = brute._fields(t)
+            for i, col in enumerate(header):
+                v = fields[i] if i < len(fields) else None
+                out[(name, n, i + 1)] = (col, None if v in brute.NULLS else v)
+    return out
+
+
+def test_every_cell_matches_plain_parse(spark, case):
+    folder, lines, _ = case
+    got = {(r.file_name, r.line_no, r.position): (r.column, r.value) for r in landing.cells(lines).collect()}
+    assert got == _plain_cells(folder)
+
+
+def test_time_stays_text(spark, case):
+    folder, lines, (accepted, _, headers, _) = case
+    out = q.time_as_text(spark, folder)
+    assert out.schema[S.TIME].dataType.simpleString() == "string"
+    time_at = 2 + list(S.MATCH_COLUMNS).index(S.TIME)
+    expected = [(r[0], r[1], r[time_at]) for r in accepted if S.TIME in headers[r[0]]]
+    assert sorted(tuple(r) for r in out.collect()) == sorted(expected, key=lambda r: (r[0], r[1]))
+
+
+def test_monthly_refresh_is_season_table_of_all_rows(spark, small):
+    from pitchlake.operators import seasons
+    out = q.monthly_full_refresh(spark, small)
+    records = tables.match_records(spark, small).select(*S.MATCH_COLUMNS)
+    cfg = LakeConfig(root=run_folder(spark, "test-refresh-ingest"))
+    landed = ingest.ingest_landing(spark, tables.landing_lines(spark, small), cfg).select(*S.MATCH_COLUMNS)
+    expected = seasons.season_table(records.unionByName(landed)).select(*S.SEASON_TABLE_COLUMNS)
+    assert_same_rows([tuple(r) for r in out.collect()], [tuple(r) for r in expected.collect()])
+    again = q.monthly_full_refresh(spark, small)
+    assert_same_rows([tuple(r) for r in again.collect()], [tuple(r) for r in out.collect()])
