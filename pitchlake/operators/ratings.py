@@ -174,12 +174,17 @@ POISSON_SCHEMA = ("Division string, season_year int, Team string, attack double,
 MIN_MATCHES = 10
 
 
-def _poisson_fitter():
+def _poisson_fitter(min_matches: int):
     """Per-table Newton fit; self-contained so Python workers need only numpy and pandas."""
     def fit(pdf):
         import numpy as np
         import pandas as pd
 
+        # Keep pairs of teams that each have at least min_matches matches in the table.
+        played = pdf.groupby("home")["n"].sum().add(pdf.groupby("away")["n"].sum(), fill_value=0)
+        regular = set(played[played >= min_matches].index)
+        pdf = pdf[pdf["home"].isin(regular) & pdf["away"].isin(regular)]
+
         empty = pd.DataFrame({c: [] for c in ("Division", "season_year", "Team", "attack", "defence", "mu",
                                               "home")})
         teams = sorted(set(pdf["home"]) | set(pdf["away"]))
@@ -246,11 +251,9 @@ def poisson_strength(matches: DataFrame, min_matches: int = MIN_MATCHES) -> Data
     """Attack and defence strengths per league table by maximum likelihood.
 
     Only matches between teams with at least ``min_matches`` matches in the
-    table are used; tables without a finite maximum are left out.
+    table are used; tables without a finite maximum are left out.  Matches
+    are read once and reduced to per-pair statistics; each table's fit (and
+    its team filter) sees only that table's pairs.
     """
-    appearances = matches.select(*TABLE, F.explode(F.array(S.HOME_TEAM, S.AWAY_TEAM)).alias("team"))
-    regular = (appearances.groupBy(*TABLE, "team").agg(F.count(F.lit(1)).alias("n"))
-               .where(F.col("n") >= min_matches).select(*TABLE, "team"))
-    kept = (matches.join(regular.withColumnRenamed("team", S.HOME_TEAM), [*TABLE, S.HOME_TEAM], "left_semi")
-                   .join(regular.withColumnRenamed("team", S.AWAY_TEAM), [*TABLE, S.AWAY_TEAM], "left_semi"))
-    return pair_statistics(kept).groupBy(*TABLE).applyInPandas(_poisson_fitter(), POISSON_SCHEMA)
+    return pair_statistics(matches).groupBy(*TABLE).applyInPandas(_poisson_fitter(min_matches),
+                                                                  POISSON_SCHEMA)

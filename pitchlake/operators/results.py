@@ -171,24 +171,27 @@ def clean_sheets(matches: DataFrame) -> DataFrame:
 def longest_runs(matches: DataFrame) -> DataFrame:
     """Longest unbeaten and winning runs of each team per Division and season_year.
 
-    Gaps and islands: a running count of breaking results numbers the runs;
-    each run's length is counted and the longest kept.
+    One ordered window per team and season: at each match the current run is
+    the distance to the last result that broke it, and the longest run is
+    the maximum of those.  The grouping after the window reuses its
+    partitioning, so the only shuffles are the current-match one and the
+    window's.
     """
     rows = team_match_rows(matches, keep=(*TABLE, S.DATE))
     key = (*TABLE, "Team")
-    ordered = Window.partitionBy(*key).orderBy(S.DATE).rowsBetween(Window.unboundedPreceding, 0)
-    runs = rows.select(
-        *key, "points",
-        F.sum(F.when(F.col("points") == 0, 1).otherwise(0)).over(ordered).alias("loss_run"),
-        F.sum(F.when(F.col("points") != 3, 1).otherwise(0)).over(ordered).alias("win_run"),
+    ordered = Window.partitionBy(*key).orderBy(S.DATE)
+    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    idx = F.row_number().over(ordered)
+    last_loss = F.coalesce(F.max(F.when(F.col("points") == 0, F.col("idx"))).over(upto), F.lit(0))
+    last_not_won = F.coalesce(F.max(F.when(F.col("points") != 3, F.col("idx"))).over(upto), F.lit(0))
+    numbered = rows.select(*key, "points", S.DATE, idx.alias("idx"))
+    runs = numbered.select(*key, (F.col("idx") - last_loss).alias("unbeaten"),
+                           (F.col("idx") - last_not_won).alias("winning"))
+    return runs.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("played"),
+        F.max("unbeaten").cast("int").alias("longest_unbeaten"),
+        F.max("winning").cast("int").alias("longest_winning"),
     )
-    unbeaten = (runs.groupBy(*key, "loss_run")
-                .agg(F.count_if(F.col("points") > 0).alias("len"), F.count(F.lit(1)).alias("n")))
-    winning = runs.groupBy(*key, "win_run").agg(F.count_if(F.col("points") == 3).alias("len"))
-    a = unbeaten.groupBy(*key).agg(F.sum("n").alias("played"),
-                                   F.max("len").cast("int").alias("longest_unbeaten"))
-    b = winning.groupBy(*key).agg(F.max("len").cast("int").alias("longest_winning"))
-    return a.join(b, list(key)).select(*key, "played", "longest_unbeaten", "longest_winning")
 
 
 def goals_trend(matches: DataFrame, competitions: DataFrame) -> DataFrame:
@@ -205,21 +208,26 @@ def competition_summary(current: DataFrame, competitions: DataFrame) -> DataFram
     """Per competition: kind, tier, current and played matches, seasons, teams, date range.
 
     ``current`` is the frame of current matches (played or not) with
-    ``season_year``.  Competitions without matches get zero counts.
+    ``season_year``.  One pass: each match yields its two team names, the
+    home entry carries the match counts, seasons are a small per-competition
+    set and teams the one distinct count.  Competitions without matches get
+    zero counts.
     """
     played = F.col(S.HOME_GOALS).isNotNull() & F.col(S.AWAY_GOALS).isNotNull()
-    per_div = current.groupBy(F.col(S.DIVISION).alias("comp_code")).agg(
-        F.count(F.lit(1)).alias("matches"),
-        F.count_if(played).alias("played"),
-        F.count_distinct("season_year").alias("seasons"),
+    names = current.select(
+        F.col(S.DIVISION).alias("comp_code"), S.DATE, "season_year", played.alias("played"),
+        F.inline(F.array(F.struct(F.lit(True).alias("home"), F.col(S.HOME_TEAM).alias("team")),
+                         F.struct(F.lit(False).alias("home"), F.col(S.AWAY_TEAM).alias("team")))))
+    per_comp = names.groupBy("comp_code").agg(
+        F.count_if("home").alias("matches"),
+        F.count_if(F.col("home") & F.col("played")).alias("played"),
+        F.size(F.collect_set("season_year")).alias("seasons"),
+        F.count_distinct("team").alias("teams"),
         F.min(S.DATE).alias("first_date"),
         F.max(S.DATE).alias("last_date"),
     )
-    names = current.select(F.col(S.DIVISION).alias("comp_code"),
-                           F.explode(F.array(S.HOME_TEAM, S.AWAY_TEAM)).alias("team"))
-    teams = names.groupBy("comp_code").agg(F.count_distinct("team").alias("teams"))
     comps = competitions.select("comp_code", "kind", "tier")
-    out = comps.join(per_div, "comp_code", "left").join(teams, "comp_code", "left")
+    out = comps.join(per_comp, "comp_code", "left")
     return out.select(
         "comp_code", "kind", "tier",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
