@@ -76,7 +76,7 @@ def result_graph(matches: DataFrame) -> DataFrame:
     return edges.where(F.col("w") > 0).groupBy("src", "dst").agg(F.sum("w").alias("w"))
 
 
-def pagerank(matches: DataFrame, damping: float = 0.85, tol: float = 1e-13, max_iter: int = 300,
+def pagerank(matches: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_iter: int = 300,
              check_every: int = 10) -> DataFrame:
     """PageRank of teams on the loser-to-winner graph; scores sum to 1.
 
