@@ -234,3 +234,22 @@ def competition_summary(current: DataFrame, competitions: DataFrame) -> DataFram
           for c in ("matches", "played", "seasons", "teams")],
         "first_date", "last_date",
     )
+
+
+def home_away_split(matches: DataFrame) -> DataFrame:
+    """Per season_year and team: matches and points at home and away, and points per game.
+
+    A points-per-game value is NULL when the team played no match on that side.
+    """
+    rows = team_match_rows(matches, keep=("season_year",))
+    home = F.col("side") == "home"
+    out = rows.groupBy("season_year", "Team").agg(
+        F.count_if(home).alias("home_played"),
+        F.sum(F.when(home, F.col("points")).otherwise(0)).cast("bigint").alias("home_points"),
+        F.count_if(~home).alias("away_played"),
+        F.sum(F.when(~home, F.col("points")).otherwise(0)).cast("bigint").alias("away_points"),
+    )
+    return out.withColumns({
+        "home_ppg": F.try_divide(F.col("home_points").cast("double"), F.col("home_played").cast("double")),
+        "away_ppg": F.try_divide(F.col("away_points").cast("double"), F.col("away_played").cast("double")),
+    })

@@ -435,3 +435,16 @@ def poisson_team_strength(spark: SparkSession, folder: str) -> DataFrame:
 
 def outcome_model_from_odds(spark: SparkSession, folder: str) -> DataFrame:
     return models.outcome_model(_played(spark, folder, ODDS_3WAY))
+
+
+# Further dashboard analyses ------------------------------------------------------------------
+
+def home_away_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Home and away points per game of every team in every season, from current played matches."""
+    return results.home_away_split(_played(spark, folder))
+
+
+def discipline_per_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Fouls and cards per recorded match per team and season label, repeats counted."""
+    sides = seasons.team_side_rows(tables.match_records(spark, folder), keep=(S.SEASON,))
+    return reports.discipline_per_match(sides)

@@ -63,3 +63,20 @@ def select_seasons_teams(stats: DataFrame, seasons: Sequence[str] | None = None,
     if teams:
         out = out.where(F.col("Team").isin(list(teams)))
     return out
+
+
+def discipline_per_match(sides: DataFrame) -> DataFrame:
+    """Fouls, yellow and red cards per recorded match, per team and season label.
+
+    ``sides`` are team side rows (masked statistics).  Each rate divides a
+    total by the matches where that statistic was recorded, so seasons with
+    gaps in recording compare fairly; a rate is NULL when nothing was recorded.
+    """
+    return sides.groupBy("Team", "Season").agg(
+        F.count("fouls").alias("fouls_recorded"),
+        F.avg("fouls").alias("fouls_per_match"),
+        F.count("yellow_cards").alias("yellow_recorded"),
+        F.avg("yellow_cards").alias("yellow_cards_per_match"),
+        F.count("red_cards").alias("red_recorded"),
+        F.avg("red_cards").alias("red_cards_per_match"),
+    )
