@@ -98,7 +98,8 @@ def _write_parts(out_root: str):
         import pyarrow.parquet as pq
         from pyspark import TaskContext
 
-        part = TaskContext.get().partitionId()
+        ctx = TaskContext.get()
+        part, attempt = ctx.partitionId(), ctx.attemptNumber()
         fs, base = pafs.FileSystem.from_uri(out_root)
         frames = [b for b in batches if len(b)]
         if not frames:
@@ -118,7 +119,12 @@ def _write_parts(out_root: str):
             stem = file_name[:-4] if file_name.endswith(".csv") else file_name
             folder = posixpath.join(base, re.sub(r"[^A-Za-z0-9_.=-]", "_", stem) + ".parquet")
             fs.create_dir(folder, recursive=True)
-            pq.write_table(table, posixpath.join(folder, f"part-{part:05d}.parquet"), filesystem=fs)
+            # Each attempt writes its own hidden file, then moves it over the
+            # part name: a retried or speculative task leaves one whole part.
+            final = posixpath.join(folder, f"part-{part:05d}.parquet")
+            staged = posixpath.join(folder, f"_part-{part:05d}-attempt-{attempt}.parquet")
+            pq.write_table(table, staged, filesystem=fs)
+            fs.move(staged, final)
             yield pd.DataFrame({"file_name": [file_name], "written": [len(data)]})
     return write
 

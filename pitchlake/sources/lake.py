@@ -163,7 +163,7 @@ def publish_split(df: DataFrame, root: str, zone: str, by: str, manifest: str =
 
     One partitioned write produces all objects in parallel (no scan per
     value); each partition folder is then moved to its object name, and a
-    text manifest listing the objects is written beside them.  Objects keep
+    text manifest listing every object in the zone is written beside them.  Objects keep
     the ``by`` column.  Returns the object names.
     """
     import posixpath
@@ -184,11 +184,17 @@ def publish_split(df: DataFrame, root: str, zone: str, by: str, manifest: str =
             continue
         value = unquote(leaf[len(key) + 1:])
         target = posixpath.join(zone_dir, f"{value}.parquet")
-        if fs.get_file_info(target).type != pafs.FileType.NotFound:
-            raise FileExistsError(f"object already published: {target}")
-        fs.move(info.path, target)
+        if fs.get_file_info(target).type == pafs.FileType.NotFound:
+            fs.move(info.path, target)
+        else:
+            spark = df.sparkSession
+            spark.read.parquet(f"{staging}/{leaf}").write.mode("overwrite").parquet(
+                f"{root.rstrip('/')}/{zone}/{value}.parquet")
         names.append(value)
     fs.delete_dir(base)
+    present = sorted(posixpath.basename(i.path)[:-len(".parquet")]
+                     for i in fs.get_file_info(pafs.FileSelector(zone_dir))
+                     if i.type == pafs.FileType.Directory and i.path.endswith(".parquet"))
     with fs.open_output_stream(posixpath.join(zone_dir, manifest)) as out:
-        out.write(("\n".join(sorted(names)) + "\n").encode())
+        out.write(("\n".join(present) + "\n").encode())
     return sorted(names)

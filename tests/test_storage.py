@@ -142,3 +142,13 @@ def test_nan_survives_parquet(spark, value):
     df = records(spark, [("2019-08-10", "C1", "A", "B", 1, value)])
     lake.publish(df, root, "raw", "nan")
     assert math.isnan(lake.read_object(spark, root, "raw", "nan").first().B365HomeTeam)
+
+
+def test_split_publish_replaces_an_existing_object(spark):
+    root = run_folder(spark, "test-split-replace")
+    df = records(spark, ODD_ROWS)
+    lake.publish_split(df, root, "raw", S.DIVISION)
+    lake.publish_split(df.where(F.col(S.DATE) >= "2020-01-01"), root, "raw", S.DIVISION)
+    c2 = lake.read_object(spark, root, "raw", "C2")
+    assert sorted(r[S.DATE] for r in c2.collect()) == [dt.date(2020, 3, 1), dt.date(2020, 5, 31)]
+    assert open(f"{root}/raw/objects.txt").read().split() == ["C1", "C2"]
