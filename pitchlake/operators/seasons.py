@@ -9,8 +9,8 @@ team holding a large share of rows costs no more than any other key.
 Outcomes have two readings (``perspective``):
 
 * ``"team"`` (default): 'H' is a home win and an away loss, 'A' the reverse.
-* ``"home"``: 'H' is a win and 'A' a loss for both sides, as the original
-  pipeline counted them.
+* ``"home"``: 'H' is a win and 'A' a loss for both sides, the older count,
+  kept so tables built that way can be reproduced and compared.
 
 A statistic is summed only when recorded (not NULL, not the -1 sentinel); a
 total with nothing recorded stays NULL, never 0.
