@@ -35,6 +35,23 @@ def path_exists(path: str) -> bool:
     return fs.get_file_info(p).type != pafs.FileType.NotFound
 
 
+def materialise(df: DataFrame, stage: str | None = None) -> DataFrame:
+    """Fix ``df``'s rows before the files it was computed from are replaced.
+
+    Without ``stage`` a reliable checkpoint cuts the lineage.  With ``stage``
+    (a folder named by batch) the rows are written there first; if that
+    folder is already complete -- the batch ran before and stopped while
+    replacing the table -- it is read back instead of recomputed, so a
+    replayed batch finishes the interrupted replacement with the same rows.
+    """
+    if stage is None:
+        return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    if not path_exists(f"{stage}/_SUCCESS"):
+        df.write.mode("overwrite").parquet(stage)
+    return spark.read.parquet(stage)
+
+
 def _overwrite_partitions(df: DataFrame, path: str, partition_by: str) -> None:
     # Rebalance groups each partition value into few files; adaptive execution
     # splits a value holding many rows over several tasks.
@@ -80,14 +97,18 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*S.RECORD_COLUMNS)
 
 
-def merge_latest(spark: SparkSession, batch: DataFrame, path: str) -> None:
-    """Merge a delivery batch into the current-state table at ``path``: latest LoadedAt per key."""
+def merge_latest(spark: SparkSession, batch: DataFrame, path: str, stage: str | None = None) -> None:
+    """Merge a delivery batch into the current-state table at ``path``: latest LoadedAt per key.
+
+    ``stage`` (optional, one folder per batch) makes the replacement
+    restartable; see ``materialise``.
+    """
     incoming = latest_per_key(batch.select(*S.RECORD_COLUMNS))
     if path_exists(path):
         touched = _with_month(incoming).select(MONTH).distinct()
         existing = spark.read.parquet(path).join(touched, MONTH, "left_semi").select(*S.RECORD_COLUMNS)
         incoming = latest_per_key(existing.unionByName(incoming))
-    merged = _with_month(incoming).checkpoint(eager=True)
+    merged = materialise(_with_month(incoming), stage)
     _overwrite_partitions(merged, path, MONTH)
 
 

@@ -63,25 +63,17 @@ def _start(df: DataFrame, batch_fn, checkpoint: str, mode: str = "update", avail
     return writer.start()
 
 
-def _replace_keys(spark: SparkSession, updates: DataFrame, path: str, key: list[str]) -> None:
-    """Replace the rows of ``updates``' keys in the small result table at ``path`` (NULL-safe keys)."""
-    if incremental.path_exists(path):
-        old = spark.read.parquet(path)
-        cond = None
-        for k in key:
-            c = old[k].eqNullSafe(updates[k])
-            cond = c if cond is None else cond & c
-        updates = old.join(updates, cond, "left_anti").unionByName(updates)
-    updates.checkpoint(eager=True).write.mode("overwrite").parquet(path)
-
-
 # Current-state matches ------------------------------------------------------------------------
 
 def current_matches(spark: SparkSession, source: DataFrame, table: str, checkpoint: str,
                     available_now: bool = True) -> StreamingQuery:
-    """Merge each micro-batch into the current-state match table (latest delivery per key)."""
+    """Merge each micro-batch into the current-state match table (latest delivery per key).
+
+    Merged partitions are staged per micro-batch before they replace the
+    table's, so a batch replayed after a crash completes the same replacement.
+    """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        incremental.merge_latest(spark, batch, table)
+        incremental.merge_latest(spark, batch, table, stage=f"{table}_staged/batch={batch_id}")
     return _start(source, merge, checkpoint, "append", available_now, None)
 
 
@@ -97,7 +89,8 @@ def live_standings(spark: SparkSession, source: DataFrame, competitions: DataFra
     Division and season_year.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        incremental.merge_latest(spark, batch, current_table)
+        incremental.merge_latest(spark, batch, current_table,
+                                 stage=f"{current_table}_staged/batch={batch_id}")
         touched = (batch.where(F.col(S.HOME_TEAM).isNotNull() & F.col(S.AWAY_TEAM).isNotNull())
                    .select(S.DIVISION, season_year(S.SEASON).alias("season_year")).distinct())
         cur = incremental.read_current(spark, current_table)
@@ -107,18 +100,19 @@ def live_standings(spark: SparkSession, source: DataFrame, competitions: DataFra
         played = played.join(touched, [S.DIVISION, "season_year"], "left_semi")
         table = results.league_standings(league_only(played, competitions))
         # Replacing every touched table, including one that lost all its rows.
-        _replace_tables(spark, table, touched, standings_table)
+        _replace_tables(spark, table, touched, standings_table,
+                        stage=f"{standings_table}_staged/batch={batch_id}")
     return _start(source, merge, checkpoint, "append", available_now, None)
 
 
-def _replace_tables(spark: SparkSession, fresh: DataFrame, touched: DataFrame, path: str) -> None:
-    """Replace all rows of the touched league tables with the freshly computed ones."""
+def _replace_tables(spark: SparkSession, fresh: DataFrame, touched: DataFrame, path: str, stage: str) -> None:
+    """Replace all rows of the touched league tables with the freshly computed ones (staged per batch)."""
     if incremental.path_exists(path):
         old = spark.read.parquet(path)
         cond = old[S.DIVISION].eqNullSafe(touched[S.DIVISION]) & old["season_year"].eqNullSafe(
             touched["season_year"])
         fresh = old.join(touched, cond, "left_anti").unionByName(fresh.select(*old.columns))
-    fresh.checkpoint(eager=True).write.mode("overwrite").parquet(path)
+    incremental.materialise(fresh, stage).write.mode("overwrite").parquet(path)
 
 
 # Weekly goals with a lateness rule --------------------------------------------------------------
@@ -137,8 +131,10 @@ def weekly_goals(spark: SparkSession, source: DataFrame, table: str, checkpoint:
     """Rows and goals per Division and Monday-starting week, dropping rows that land too late.
 
     The running totals live in the streaming state store (one row per
-    Division and week, bounded by the calendar); each micro-batch emits the
-    weeks it changed and they replace the earlier values in the table.
+    Division and week, bounded by the calendar).  Each micro-batch writes the
+    complete result from that state, so a micro-batch replayed after a crash
+    rewrites the whole table from committed state and nothing can be lost
+    half-way.
     """
     goals = F.coalesce(F.col(S.HOME_GOALS), F.lit(0)) + F.coalesce(F.col(S.AWAY_GOALS), F.lit(0))
     kept = source.where(on_time(max_late_days)).select(
@@ -146,24 +142,27 @@ def weekly_goals(spark: SparkSession, source: DataFrame, table: str, checkpoint:
     totals = kept.groupBy(S.DIVISION, "week_start").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("goals").cast("bigint").alias("goals"))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        _replace_keys(spark, batch, table, [S.DIVISION, "week_start"])
-    return _start(totals, merge, checkpoint, "update", available_now)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(table)
+    return _start(totals, write, checkpoint, "complete", available_now)
 
 
 # Team season totals ----------------------------------------------------------------------------
 
 def team_season_stats(spark: SparkSession, source: DataFrame, table: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
-    """Running season totals per Season and team, equal to the batch season table at the end."""
+    """Running season totals per Season and team, equal to the batch season table at the end.
+
+    The state store holds one row per Season and team; each micro-batch
+    writes the complete table from it (see ``weekly_goals``).
+    """
     sides = source.select(S.SEASON, F.inline(F.array(side_struct("home", "team"),
                                                      side_struct("away", "team"))))
     totals = sides.groupBy(S.SEASON, "Team").agg(*season_aggregates())
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = with_season_bounds(batch).select(*S.SEASON_TABLE_COLUMNS)
-        _replace_keys(spark, rows, table, [S.SEASON, "Team"])
-    return _start(totals, merge, checkpoint, "update", available_now)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with_season_bounds(batch).select(*S.SEASON_TABLE_COLUMNS).write.mode("overwrite").parquet(table)
+    return _start(totals, write, checkpoint, "complete", available_now)
 
 
 # Landing ingest --------------------------------------------------------------------------------
