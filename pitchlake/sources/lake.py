@@ -73,6 +73,22 @@ def scan_table(spark: SparkSession, name: str, columns: Sequence[str] | None = N
     return df.select(*columns) if columns else df
 
 
+def read_source(spark: SparkSession, table: str | None = None, fmt: str | None = None,
+                options: dict[str, str] | None = None, path: str | None = None) -> DataFrame:
+    """Read match rows from a catalog table by name or from any Spark data source.
+
+    ``table`` wins when given (``scan_table``); otherwise ``fmt`` with
+    ``options`` and an optional ``path`` go to ``spark.read.format(...)``, so
+    warehouse connectors on the classpath plug in without code changes.
+    """
+    if table:
+        return scan_table(spark, table)
+    if not fmt:
+        raise ValueError("give a catalog table name or a data source format")
+    reader = spark.read.format(fmt).options(**(options or {}))
+    return reader.load(path) if path else reader.load()
+
+
 def replace_partitioned_table(df: DataFrame, name: str, location: str,
                               partition_by: Sequence[str] = (S.DATE,)) -> None:
     """Create or replace table ``name`` at ``location``, partitioned by ``partition_by``.

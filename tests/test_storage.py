@@ -152,3 +152,13 @@ def test_split_publish_replaces_an_existing_object(spark):
     c2 = lake.read_object(spark, root, "raw", "C2")
     assert sorted(r[S.DATE] for r in c2.collect()) == [dt.date(2020, 3, 1), dt.date(2020, 5, 31)]
     assert open(f"{root}/raw/objects.txt").read().split() == ["C1", "C2"]
+
+
+def test_read_source_by_table_or_format(spark, small):
+    path = tables.table_path(small, "competitions")
+    by_format = lake.read_source(spark, fmt="parquet", path=path)
+    lake.external_table(spark, "test.competitions", path)
+    by_table = lake.read_source(spark, table="test.competitions")
+    assert sorted(map(tuple, by_format.collect())) == sorted(map(tuple, by_table.collect()))
+    with pytest.raises(ValueError):
+        lake.read_source(spark)
