@@ -46,10 +46,12 @@ def team_season_stats_by_division(spark: SparkSession, folder: str) -> DataFrame
 
 
 def home_side_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Home-side totals per season and home team (goals, matches, outcomes, recorded statistics)."""
     return seasons.side_totals(tables.match_records(spark, folder), "home")
 
 
 def away_side_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Away-side totals per season and away team, outcomes from the away team's view."""
     return seasons.side_totals(tables.match_records(spark, folder), "away")
 
 
@@ -61,20 +63,24 @@ def merge_side_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def season_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per season label with its fixed 1 August start and 31 May end."""
     return seasons.season_bounds(tables.match_records(spark, folder))
 
 
 # Dashboard views over the season table ---------------------------------------------------
 
 def outcome_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Season rows, matches, wins, losses and draws per team across all seasons."""
     return reports.outcome_overview(season_table(spark, folder))
 
 
 def shooting_efficiency(spark: SparkSession, folder: str) -> DataFrame:
+    """Goals, shots and shots on target per team with accuracy and conversion ratios."""
     return reports.shooting(season_table(spark, folder))
 
 
 def discipline_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Fouls, yellow cards and red cards per team and season; NULL when not recorded."""
     return reports.discipline(season_table(spark, folder))
 
 
@@ -89,28 +95,34 @@ def season_team_filter(spark: SparkSession, folder: str) -> DataFrame:
 # Cleaning and side operators --------------------------------------------------------------
 
 def drop_time_and_odds(spark: SparkSession, folder: str) -> DataFrame:
+    """Match rows without kick-off time and the fifteen odds columns."""
     return cleaning.drop_time_and_odds(tables.match_records(spark, folder))
 
 
 def fill_half_time_goals(spark: SparkSession, folder: str) -> DataFrame:
+    """Match rows (time and odds dropped) with missing half-time goals set to 0."""
     return drop_time_and_odds(spark, folder).transform(cleaning.fill_half_time_goals)
 
 
 def fill_stat_sentinel(spark: SparkSession, folder: str) -> DataFrame:
+    """Match rows (time and odds dropped) with missing statistics set to the -1 sentinel."""
     return drop_time_and_odds(spark, folder).transform(cleaning.fill_stat_sentinel)
 
 
 def mask_stat_sentinel(spark: SparkSession, folder: str) -> DataFrame:
+    """Match rows (time and odds dropped) with the -1 sentinel turned back into NULL."""
     return drop_time_and_odds(spark, folder).transform(cleaning.mask_stat_sentinel)
 
 
 def outcome_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact-code flags for home win, away win and draw on every match row."""
     records = tables.match_records(spark, folder)
     return seasons.outcome_flags(records).select(
         S.DIVISION, S.DATE, S.HOME_TEAM, S.AWAY_TEAM, S.LOADED_AT, S.RESULT, "is_h", "is_a", "is_d")
 
 
 def team_side_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Two rows per match row, one per side, with side-relative measures."""
     return seasons.team_side_rows(tables.match_records(spark, folder))
 
 
@@ -125,54 +137,67 @@ def _league_played(spark: SparkSession, folder: str, columns=()) -> DataFrame:
 
 
 def league_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """League tables per competition and season from current played league matches."""
     return results.league_standings(_league_played(spark, folder))
 
 
 def head_to_head_records(spark: SparkSession, folder: str) -> DataFrame:
+    """All-time record of every pair of teams that met, in any competition."""
     return results.head_to_head(_played(spark, folder))
 
 
 def team_recent_form(spark: SparkSession, folder: str) -> DataFrame:
+    """Points from each team's previous five played matches, before every match."""
     return results.recent_form(_played(spark, folder))
 
 
 def cumulative_points_progression(spark: SparkSession, folder: str) -> DataFrame:
+    """Running league points of each team through each season, match by match."""
     return results.cumulative_points(_league_played(spark, folder))
 
 
 def home_advantage_by_season(spark: SparkSession, folder: str) -> DataFrame:
+    """Home win share and mean goals per side per competition and season."""
     return results.home_advantage(_played(spark, folder))
 
 
 def scoreline_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each full-time score occurs among current played matches."""
     return results.scoreline_frequency(_played(spark, folder))
 
 
 def half_time_full_time_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Half-time outcome against full-time outcome, with shares."""
     return results.half_time_full_time(_played(spark, folder, S.HALF_TIME_GOALS))
 
 
 def comeback_wins(spark: SparkSession, folder: str) -> DataFrame:
+    """Per team: matches won after trailing and lost after leading at half-time."""
     return results.comebacks(_played(spark, folder, S.HALF_TIME_GOALS))
 
 
 def rest_days_between_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Days since each team's previous played match, across competitions."""
     return results.rest_days(_played(spark, folder))
 
 
 def clean_sheets_per_team_season(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean sheets and matches without scoring per team and season year."""
     return results.clean_sheets(_played(spark, folder))
 
 
 def unbeaten_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Longest unbeaten and winning runs per team in each league season."""
     return results.longest_runs(_league_played(spark, folder))
 
 
 def goals_per_match_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Goals per match by season year and competition kind."""
     return results.goals_trend(_played(spark, folder), tables.competitions(spark, folder))
 
 
 def competition_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per competition: current and played matches, seasons, teams and date range."""
     cur = current.current_matches(tables.match_records(spark, folder),
                                   [*S.MATCH_KEY, S.SEASON, S.HOME_GOALS, S.AWAY_GOALS])
     cur = cur.withColumn("season_year", season_year(S.SEASON))
@@ -190,26 +215,32 @@ def _current_with_year(spark: SparkSession, folder: str, columns) -> DataFrame:
 
 
 def bookmaker_margin(spark: SparkSession, folder: str) -> DataFrame:
+    """Average overround of the home-draw-away market per competition and season."""
     return odds.bookmaker_margin(_current_with_year(spark, folder, ODDS_3WAY))
 
 
 def implied_probability_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Implied home-win probability against the observed share, in ten bins."""
     return odds.calibration(_played(spark, folder, ODDS_3WAY))
 
 
 def favourite_win_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the bookmaker's strict favourite wins, per season year."""
     return odds.favourite_win_rate(_played(spark, folder, ODDS_3WAY))
 
 
 def flat_stake_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Profit from one unit on every home win, draw or away win, per season year."""
     return odds.flat_stake_returns(_played(spark, folder, ODDS_3WAY))
 
 
 def over_under_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of three-goal matches against the implied over-2.5 probability."""
     return odds.over_under(_played(spark, folder, (odds.OVER, odds.UNDER)))
 
 
 def best_price_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the best market price exceeds the average, per competition and season."""
     cols = [c for pair in odds.MARKET_PAIRS for c in pair]
     return odds.best_price_spread(_current_with_year(spark, folder, cols))
 
@@ -217,30 +248,37 @@ def best_price_spread(spark: SparkSession, folder: str) -> DataFrame:
 # Data quality -------------------------------------------------------------------------------
 
 def data_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """NULLs, sentinels and NaNs per season label and statistic or odds column."""
     return quality.completeness_profile(tables.match_records(spark, folder))
 
 
 def exact_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of match rows equal in every column, with their number of copies."""
     return quality.exact_duplicates(tables.match_records(spark, folder))
 
 
 def conflicting_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches delivered more than once and the columns their latest delivery changed."""
     return quality.redelivery_changes(tables.match_records(spark, folder))
 
 
 def team_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Team names differing only in surrounding spaces or case, as fix candidates."""
     return quality.name_variants(tables.match_records(spark, folder))
 
 
 def season_label_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Season labels that are not two consecutive four-digit years, with their extent."""
     return quality.season_label_anomalies(tables.match_records(spark, folder))
 
 
 def matches_outside_season_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows dated before 1 August or after 31 May of their season."""
     return quality.outside_season_window(tables.match_records(spark, folder))
 
 
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How late rows land in the lake per competition and season."""
     return quality.late_arrivals(tables.match_records(spark, folder))
 
 
@@ -255,18 +293,22 @@ def match_rows_validation(spark: SparkSession, folder: str) -> DataFrame:
 # Estimates and fits -------------------------------------------------------------------------
 
 def approx_distinct_teams_per_season(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch estimate of distinct team names per season year, with exact row counts."""
     return estimates.distinct_teams_per_season(tables.match_records(spark, folder))
 
 
 def approx_goal_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of goals and shots per competition."""
     return estimates.goal_quantiles(tables.match_records(spark, folder))
 
 
 def sampled_season_goal_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Total goals per season year estimated from a seeded one-in-ten sample."""
     return estimates.sampled_goal_totals(tables.match_records(spark, folder))
 
 
 def goals_from_shots_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares line of a side's goals on its shots on target, per competition."""
     played = _played(spark, folder, ("HomeTeamShotsOnTarget", "AwayTeamShotsOnTarget"))
     return estimates.least_squares_line(estimates.goals_on_target_points(played), "x", "y", S.DIVISION)
 
@@ -280,10 +322,12 @@ def ingest_landing_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_cell_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """One text cell per header column and data line of landed CSV files, before typing."""
     return landing.cells(tables.landing_lines(spark, folder))
 
 
 def rename_dotted_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every header field of every landed file with its name after the dotted-name map."""
     return landing.header_fields(tables.landing_lines(spark, folder))
 
 
@@ -296,15 +340,18 @@ def time_as_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landing_file_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file: accepted or refused, header width and line accounting."""
     lines = tables.landing_lines(spark, folder)
     return landing.file_manifest(lines, landing.typed_lines(lines))
 
 
 def landing_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed CSV file: known columns it lacks, unknown ones it adds, order changes."""
     return landing.schema_drift(tables.landing_lines(spark, folder))
 
 
 def csv_to_parquet_convert(spark: SparkSession, folder: str) -> DataFrame:
+    """Each landed CSV file written as its own Parquet object, with a per-file report."""
     out = run_folder(spark, "converted")
     return ingest.convert_landing_files(spark, tables.landing_lines(spark, folder), out)
 
@@ -342,6 +389,7 @@ def _partitioned(spark: SparkSession, folder: str, name: str) -> str:
 
 
 def partitioned_replace_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per partition of the match table rebuilt partitioned by Date."""
     return lake.partition_counts(spark, _partitioned(spark, folder, "lake.matches_by_date"))
 
 
@@ -355,6 +403,7 @@ def date_range_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse_partitioned_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw zone registered as an external table and copied into the partitioned table."""
     cfg = jobs.LakeConfig(root=run_folder(spark, "warehouse"))
     lake.publish(tables.match_records(spark, folder), cfg.root, cfg.raw_zone, "match_records")
     return ingest.warehouse_load(spark, cfg)
@@ -367,6 +416,7 @@ def warehouse_table_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def season_stats_snappy_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """The season table written as Snappy Parquet to the transformed zone, read back."""
     root = run_folder(spark, "snappy")
     lake.publish(season_table(spark, folder).select(*S.SEASON_TABLE_COLUMNS), root, "transformed",
                  S.SEASON_TABLE_NAME, compression="snappy")
@@ -418,22 +468,27 @@ def season_stats_incremental_merge(spark: SparkSession, folder: str) -> DataFram
 # Ratings and models -------------------------------------------------------------------------
 
 def elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Elo rating, matches and peak of every team in every league, replayed in date order."""
     return ratings.elo(_league_played(spark, folder))
 
 
 def team_dominance_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of teams on the loser-to-winner graph of played matches."""
     return ratings.pagerank(_played(spark, folder))
 
 
 def massey_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares goal-difference ratings per league season."""
     return ratings.massey(_league_played(spark, folder))
 
 
 def poisson_team_strength(spark: SparkSession, folder: str) -> DataFrame:
+    """Attack and defence strengths per league season by Poisson maximum likelihood."""
     return ratings.poisson_strength(_league_played(spark, folder))
 
 
 def outcome_model_from_odds(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome probabilities learned from odds on seasons to 2019, predicted from 2020 on."""
     return models.outcome_model(_played(spark, folder, ODDS_3WAY))
 
 
