@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from pitchlake import schema as S
 from pitchlake.operators.joins import broadcast_if_small
+from pitchlake.operators.partitioning import spread_over_cores
 
 # A comma followed by an even number of double quotes up to the end of the line.
 OUTSIDE_QUOTES_COMMA = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
@@ -139,7 +140,8 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     head = headers(csv_lines).select(
         "file_name", F.size("renamed").alias("width"),
         *[F.array_position("renamed", F.lit(n)).cast("int").alias(_position_column(n)) for n in targets])
-    body = clean_text(csv_lines.where(F.col("line_no") > 1)).where(F.col("text") != "")
+    body = spread_over_cores(csv_lines.where(F.col("line_no") > 1))
+    body = clean_text(body).where(F.col("text") != "")
     body = body.select("file_name", "line_no", "line", split_fields(F.col("text")).alias("fields"))
     csv = body.join(broadcast_if_small(head), "file_name")
     width_ok = F.size("fields") == F.col("width")
