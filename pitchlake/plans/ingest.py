@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from pitchlake import schema as S
 from pitchlake.plans.jobs import LakeConfig, season_job
+from pitchlake.operators.partitioning import spread_over_cores
 from pitchlake.sources import lake, landing
 
 LANDING_OBJECT = "landing_ingest"
@@ -141,7 +142,7 @@ def convert_landing_files(spark: SparkSession, lines: DataFrame, out_root: str)
 
     Returns one row per landed file: status, rows written and header width.
     """
-    text = landing.clean_text(lines)
+    text = landing.clean_text(spread_over_cores(lines))
     csv = text.where(landing.is_csv_name() & ((F.col("line_no") == 1) | (F.col("text") != "")))
     fields = csv.select("file_name", "line_no", landing.split_fields(F.col("text")).alias("fields"))
     with_header = fields.join(landing.headers(lines).select("file_name", "names"), "file_name")

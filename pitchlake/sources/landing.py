@@ -77,7 +77,7 @@ def headers(lines: DataFrame) -> DataFrame:
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """Non-blank data lines (line 2 on) with their fields, joined to their file's header."""
-    body = clean_text(lines.where(F.col("line_no") > 1)).where(F.col("text") != "")
+    body = clean_text(spread_over_cores(lines.where(F.col("line_no") > 1))).where(F.col("text") != "")
     body = body.select("file_name", "line_no", "line", split_fields(F.col("text")).alias("fields"))
     return body.join(broadcast_if_small(headers(lines)), "file_name")
 
