@@ -67,8 +67,6 @@ DOTTED_HEADER_RENAMES = {
 # Cell texts that mean "missing" in delivered CSV files, in every column.
 NULL_TOKENS = ("", "NA", "nan", "N/A", "NULL")
 
-COUNT_COLUMNS = (HOME_GOALS, AWAY_GOALS, HT_HOME_GOALS, HT_AWAY_GOALS) + STAT_COLUMNS
-
 # The 37 match columns in stored order, with their types.
 MATCH_FIELDS: tuple[tuple[str, T.DataType], ...] = (
     (DATE, T.DateType()),

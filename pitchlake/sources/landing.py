@@ -118,7 +118,6 @@ def _as_date(cell: Column) -> Column:
              .when(cell.rlike(DAY_FIRST_DATE), F.try_to_date(cell, "dd/MM/yyyy")))
 
 
-TEXT_COLUMNS = (S.SEASON, S.TIME, S.HOME_TEAM, S.AWAY_TEAM, S.RESULT) + S.EXTRA_TEXT_COLUMNS
 OUTPUT_COLUMNS = ("file_name", "line_no") + S.MATCH_COLUMNS + S.EXTRA_TEXT_COLUMNS
 
 
