@@ -6,14 +6,16 @@ percentage.  The join is exact and never lists the pairs of a group:
 1. A set is folded into a parity sketch: its hashes toggle bits, so the Hamming
    distance of two sketches never exceeds the size of the sets' symmetric
    difference.  Sets of similar size share a band, and a band cuts its sketches
-   into as many blocks.
+   into a few times as many blocks.
 2. Linked sets differ in at most ``d`` elements, each of which spoils one block.
    If every set shows its ``d + 1`` first non-empty blocks, in one order for
    all sets, a linked pair shows at least one equal block (pigeonhole).  The
    order puts rare blocks first, so passages that many documents quote are
    rarely shown.
-3. Each set is compared with the one set that shares most of its shown blocks.
-   This joins groups of copies by as many comparisons as they have members.
+3. Among the sets that show a block, each is compared with the first and with
+   the few just before it, in an order by hash.  So a group of copies becomes one
+   component after a few comparisons for each member, even if many of its pairs
+   are just too far apart.
 4. Sets that share a block and are still in different components are compared
    next: short sketches rule out most pairs, whole shingle sets decide the rest.
 """
@@ -33,8 +35,10 @@ from pitchlake.llm.text import mix, shingle_sets, slices
 
 WORDS = 5
 PERCENT = 75
-CELLS = 1 << 18
-SKETCH_BITS = 2048
+CELLS = 1 << 20
+RUN = 1 << 22
+NEIGHBOURS = 5
+LEAST_BITS = 256
 
 
 def _signed(x: np.ndarray) -> np.ndarray:
@@ -58,9 +62,8 @@ def _blocks(sets: np.ndarray, at: np.ndarray, rows: np.ndarray, band: np.ndarray
     first = ends - n
     take = np.arange(ends[-1] if len(ends) else 0) + np.repeat(at[rows] - first, n)
     own = sets[take]
-    # a band of 2**b to 2**(b+1) elements has 2**b blocks: the leading b bits choose the block
-    block = np.repeat(band, n).astype(np.uint64)
-    block = np.where(block > 0, own >> ((np.uint64(64) - block) & np.uint64(63)), np.uint64(0))
+    # a band of 2**b to 2**(b+1) elements has 2**(b+2) blocks: the leading bits choose the block
+    block = own >> np.repeat(62 - band, n).astype(np.uint64)
     new = np.ones(len(own), bool)
     new[1:] = block[1:] != block[:-1]
     new[first] = True
@@ -87,14 +90,27 @@ def _summaries(words: int):
 
 
 def _frequencies(words: int, percent: int):
+    """Counts, by hash cell, of blocks that occur again within a run of a few million."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(CELLS, np.int64)
+        cells, waiting, held = np.zeros(CELLS, np.int64), [], 0
+
+        def count() -> None:
+            blocks = np.concatenate(waiting) if waiting else np.zeros(0, np.uint64)
+            blocks.sort()
+            again = blocks[1:][blocks[1:] == blocks[:-1]]
+            np.add.at(cells, (again % np.uint64(CELLS)).astype(np.int64), 1)
+            waiting.clear()
+
         for batch in batches:
             for _, data, offsets in slices(batch["text"]):
                 sets, at = shingle_sets(data, offsets, words)
                 for rows, band, _ in _bands(np.diff(at), percent):
-                    blocks, _ = _blocks(sets, at, rows, band)
-                    cells += np.bincount((blocks % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
+                    waiting.append(_blocks(sets, at, rows, band)[0])
+                    held += len(waiting[-1])
+                if held >= RUN:
+                    count()
+                    held = 0
+        count()
         used = np.flatnonzero(cells)
         for start in range(0, len(used), 1 << 16):
             part = used[start:start + (1 << 16)]
@@ -134,7 +150,7 @@ def _shown_blocks(words: int, percent: int, frequency):
 
 
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by block and set: each further set of a block with the block's first set."""
+    """From rows sorted by block and set: each further set of a block with the block's first set and those just before."""
     block = head = last = None
     for batch in batches:
         if not batch.num_rows:
@@ -153,50 +169,51 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, head, last = keys[-1], heads[-1], sets[-1]
         keep = (sets != heads) & ~repeated
         if keep.any():
-            yield pa.RecordBatch.from_pydict({"block": keys[keep], "member": sets[keep], "head": heads[keep]})
+            out = {"block": keys[keep], "member": sets[keep], "head": heads[keep]}
+            for k in range(1, NEIGHBOURS + 1):  # the head stands in where no such neighbour is at hand
+                near = heads.copy()
+                near[k:] = np.where(keys[k:] == keys[:-k], sets[:-k], near[k:])
+                out[f"near_{k}"] = near[keep]
+            yield pa.RecordBatch.from_pydict(out)
+
+
+def _sketch(own: np.ndarray) -> bytes:
+    """Bits toggled by the elements of a set, at least two bits for each element."""
+    bits = LEAST_BITS << max(0, (2 * len(own) - 1) // LEAST_BITS).bit_length()
+    return np.packbits((np.bincount((own & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).astype(np.uint8)).tobytes()
 
 
-def _whole_sets(words: int):
+def _each_set(words: int, column: str, encode):
+    """(set_id, n, ``column``) for every text, the column being a set as bytes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, offsets in slices(batch["text"]):
                 sets, at = shingle_sets(data, offsets, words)
-                blobs, sketches = [], []
-                for a, b in zip(at[:-1].tolist(), at[1:].tolist()):
-                    own = sets[a:b]
-                    blobs.append(own.tobytes())
-                    odd = np.bincount((own % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
-                    sketches.append(np.packbits(odd.astype(np.uint8)).tobytes())
-                yield pa.RecordBatch.from_pydict({"set_id": _signed(_set_ids(sets, at)), "shingles": pa.array(blobs, pa.binary()),
-                                                  "n": np.diff(at), "sketch": pa.array(sketches, pa.binary())})
+                coded = [encode(sets[a:b]) for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
+                yield pa.RecordBatch.from_pydict({"set_id": _signed(_set_ids(sets, at)), "n": np.diff(at), column: pa.array(coded, pa.binary())})
     return run
 
 
-def _sketches_allow(percent: int):
-    """Pairs whose sketches differ by no more bits than linked sets may differ in elements."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            x, y = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint64).reshape(batch.num_rows, -1) for c in ("sketch_a", "sketch_b"))
-            apart = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
-            n = batch["n_a"].to_numpy() + batch["n_b"].to_numpy()
-            keep = pa.array((100 + percent) * apart <= (100 - percent) * n)
-            yield pa.RecordBatch.from_arrays([batch["a"].filter(keep), batch["b"].filter(keep)], ["a", "b"])
-    return run
+def _sketches_allow(x: np.ndarray, y: np.ndarray, n: int, percent: int) -> bool:
+    """False if two sketches differ in more bits than linked sets with ``n`` elements in all may differ in elements."""
+    if len(x) != len(y):  # the longer one folds onto the shorter
+        x, y = (np.bitwise_xor.reduce(v.reshape(-1, min(len(x), len(y))), axis=0) for v in (x, y))
+    return (100 + percent) * int(np.bitwise_count(x ^ y).sum(dtype=np.int64)) <= (100 - percent) * n
+
 
+def _sets_link(x: np.ndarray, y: np.ndarray, n: int, percent: int) -> bool:
+    both = np.concatenate([x, y])
+    both.sort()
+    common = int(np.count_nonzero(both[1:] == both[:-1]))
+    return 100 * common >= percent * (n - common)
 
-def _linked(percent: int):
+
+def _pairs_where(test, column: str, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch["shingles_a"], batch["shingles_b"]):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
-                both = np.concatenate([x, y])
-                both.sort()
-                common = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(100 * common >= percent * (len(both) - common))
-            keep = pa.array(keep, pa.bool_())
+            n = batch["n_a"].to_numpy() + batch["n_b"].to_numpy()
+            keep = pa.array([test(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64), k, percent)
+                             for x, y, k in zip(batch[f"{column}_a"], batch[f"{column}_b"], n.tolist())], pa.bool_())
             yield pa.RecordBatch.from_arrays([batch["a"].filter(keep), batch["b"].filter(keep)], ["a", "b"])
     return run
 
@@ -230,23 +247,31 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
         rank[cell] = min(n, (1 << 24) - 1)
     frequency = spark.sparkContext.broadcast(rank)
 
+    near = [f"near_{k}" for k in range(1, NEIGHBOURS + 1)]
     meetings = stored(docs.where("doc_id is not null").mapInArrow(_shown_blocks(words, percent, frequency), "block long, set_id long")
                       .repartition("block").sortWithinPartitions("block", "set_id")
-                      .mapInArrow(_meetings, "block long, member long, head long"))
-    met = meetings.select(F.explode(F.array("member", "head")).alias("set_id")).distinct()
-    sets = stored(docs.join(keys_for_join(stored(met.join(first, "set_id").select("doc_id").distinct())), "doc_id", "left_semi")
-                  .mapInArrow(_whole_sets(words), "set_id long, shingles binary, n long, sketch binary")
-                  .dropDuplicates(["set_id"]))
-
-    best = (meetings.groupBy("member", "head").count()
-            .groupBy(F.col("member").alias("a")).agg(F.max_by("head", "count").alias("b")))
-    links = stored(_with_sides(best, sets, "shingles").mapInArrow(_linked(percent), "a long, b long"))
+                      .mapInArrow(_meetings, ", ".join(f"{c} long" for c in ("block", "member", "head", *near))))
+
+    def encoded(pairs: DataFrame, sides: tuple[str, str], column: str, encode) -> DataFrame:
+        """The sets on either side of ``pairs``, read again from one document each."""
+        ids = pairs.select(F.explode(F.array(*sides)).alias("set_id")).distinct().join(first, "set_id").select("doc_id").distinct()
+        return (docs.join(keys_for_join(stored(ids)), "doc_id", "left_semi")
+                .mapInArrow(_each_set(words, column, encode), f"set_id long, n long, {column} binary").dropDuplicates(["set_id"]))
+
+    sketches = stored(encoded(meetings, ("member", "head"), "sketch", _sketch))
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        """Pairs that link: first by their sketches, then by their whole sets."""
+        sized = (_with_sides(pairs, sketches, "n", "sketch")
+                 .where((100 * F.col("n_a") >= percent * F.col("n_b")) & (100 * F.col("n_b") >= percent * F.col("n_a"))))
+        likely = stored(sized.mapInArrow(_pairs_where(_sketches_allow, "sketch", percent), "a long, b long"))
+        sets = encoded(likely, ("a", "b"), "shingles", np.ndarray.tobytes)
+        return stored(_with_sides(likely, sets, "n", "shingles").mapInArrow(_pairs_where(_sets_link, "shingles", percent), "a long, b long"))
+
+    links = linked(meetings.select(F.col("member").alias("a"), F.explode(F.array("head", *near)).alias("b")).where("a <> b").distinct())
     joined = stored(connected_components(links))
 
-    likely = (_with_sides(_apart(meetings, joined), sets, "n", "sketch")
-              .where((100 * F.col("n_a") >= percent * F.col("n_b")) & (100 * F.col("n_b") >= percent * F.col("n_a")))
-              .mapInArrow(_sketches_allow(percent), "a long, b long"))
-    more = stored(_with_sides(likely, sets, "shingles").mapInArrow(_linked(percent), "a long, b long"))
+    more = linked(_apart(meetings, joined))
     if not more.isEmpty():
         joined = stored(connected_components(links.unionByName(more)))
 
@@ -259,7 +284,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
 
 def _apart(meetings: DataFrame, joined: DataFrame) -> DataFrame:
     """Distinct pairs (a, b) of sets that share a block but no component yet."""
-    named = meetings
+    named = meetings.select("block", "member", "head")
     for side in ("member", "head"):
         named = (named.join(joined.select(F.col("node").alias(side), F.col("component").alias(f"{side}_in")), side, "left")
                  .withColumn(f"{side}_in", F.coalesce(f"{side}_in", side)))
