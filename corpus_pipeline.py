@@ -19,7 +19,7 @@ from pitchlake.llm.tables import documents, keys_for_join, stored
 from pitchlake.session import run_folder
 
 # A document is rejected if no language holds this share of its bytes' probabilities.
-LEAST_SCORE = 0.4
+LEAST_SCORE = 0.3
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:

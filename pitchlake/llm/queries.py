@@ -7,8 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlake.llm import exact_dedup, language_id, mixing, ngram_join, packing
-from pitchlake.llm.tables import documents
+from pitchlake.llm import chat, exact_dedup, fingerprints, html_extraction, language_id, licences, lm_scoring, mixing, ngram_join, packing
+from pitchlake.llm.tables import documents, table
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every crawled page."""
+    return html_extraction.extract_pages(table(spark, folder, "pages"))
 
 
 def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,11 +21,27 @@ def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack_documents(documents(spark, folder), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more every document reads like the documents labelled good than like all documents."""
+    good = table(spark, folder, "labels").where("quality = 1 and (toxic is null or toxic = 0)")
+    return lm_scoring.score_documents(documents(spark, folder), good.select("doc_id"))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the group of near duplicates it belongs to."""
     return ngram_join.near_duplicates(documents(spark, folder))
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of its edited version, with their likeness."""
+    return fingerprints.fingerprint_documents(documents(spark, folder))
+
+
+def chat_training_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged conversations as training texts, without snapshots that a longer log continues."""
+    return chat.render_conversations(table(spark, folder, "conversations"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its language as predicted from its text; a quarter is held out from training."""
     docs = documents(spark, folder)
@@ -34,6 +55,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mix_sources(documents(spark, folder))
 
 
+def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Known licences and licence notices in every document."""
+    return licences.find_licences(documents(spark, folder))
+
+
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the document that stays of all those with its text."""
     docs = documents(spark, folder)
