@@ -151,30 +151,31 @@ def _shown_blocks(words: int, percent: int, frequency):
 
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From rows sorted by block and set: each further set of a block with the block's first set and those just before."""
-    block = head = last = None
+    keys, sets, heads = (np.zeros(0, np.int64) for _ in range(3))
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        keys, sets = batch["block"].to_numpy(), batch["set_id"].to_numpy()
+        held = len(keys)
+        keys, sets = (np.concatenate([old, batch[c].to_numpy()]) for old, c in ((keys, "block"), (sets, "set_id")))
         new = np.ones(len(keys), bool)
-        new[1:] = keys[1:] != keys[:-1]
-        repeated = np.zeros(len(keys), bool)
-        repeated[1:] = ~new[1:] & (sets[1:] == sets[:-1])
-        heads = sets[np.maximum.accumulate(np.where(new, np.arange(len(keys)), 0))]
-        if block is not None and keys[0] == block:
-            run = int(np.argmax(new[1:])) + 1 if new[1:].any() else len(keys)
-            heads = heads.copy()
-            heads[:run] = head
-            repeated[0] = sets[0] == last
-        block, head, last = keys[-1], heads[-1], sets[-1]
-        keep = (sets != heads) & ~repeated
+        new[1:] = (keys[1:] != keys[:-1]) | (sets[1:] != sets[:-1])
+        new[:held] = True
+        keys, sets = keys[new], sets[new]
+        at = np.arange(len(keys))
+        first = np.ones(len(keys), bool)
+        first[1:] = keys[1:] != keys[:-1]
+        known = heads
+        heads = sets[np.maximum.accumulate(np.where(first, at, 0))]
+        if held:  # the rows held back know their heads, and so do the rows of the block that they end in
+            heads[:held] = known
+            heads[held:][keys[held:] == keys[held - 1]] = known[-1]
+        keep = (at >= held) & (sets != heads)
         if keep.any():
             out = {"block": keys[keep], "member": sets[keep], "head": heads[keep]}
-            for k in range(1, NEIGHBOURS + 1):  # the head stands in where no such neighbour is at hand
+            for k in range(1, NEIGHBOURS + 1):  # the head stands in where the block has no such neighbour
                 near = heads.copy()
                 near[k:] = np.where(keys[k:] == keys[:-k], sets[:-k], near[k:])
                 out[f"near_{k}"] = near[keep]
             yield pa.RecordBatch.from_pydict(out)
+        keys, sets, heads = keys[-NEIGHBOURS:], sets[-NEIGHBOURS:], heads[-NEIGHBOURS:]
 
 
 def _sketch(own: np.ndarray) -> bytes:
@@ -283,14 +284,14 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
 
 
 def _apart(meetings: DataFrame, joined: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of sets that share a block but no component yet."""
-    named = meetings.select("block", "member", "head")
+    """Distinct pairs (a, b) of sets that share a block, no component yet, and haven't been compared as neighbours."""
+    crowded = meetings.groupBy("block").count().where(F.col("count") > NEIGHBOURS + 1).select("block")
+    named = meetings.select("block", "member", "head").join(crowded, "block", "left_semi")
     for side in ("member", "head"):
         named = (named.join(joined.select(F.col("node").alias(side), F.col("component").alias(f"{side}_in")), side, "left")
                  .withColumn(f"{side}_in", F.coalesce(f"{side}_in", side)))
-    odd = named.where("member_in <> head_in")
-    with_head = odd.select(F.col("member").alias("a"), F.col("head").alias("b"))
+    odd = named.where("member_in <> head_in")  # all have been compared with the head
     with_rest = (odd.select("block", F.col("member").alias("a"), F.col("member_in").alias("in_a"))
                  .join(named.select("block", F.col("member").alias("b"), F.col("member_in").alias("in_b")), "block")
                  .where("in_a <> in_b").select("a", "b"))
-    return with_head.unionByName(with_rest).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    return with_rest.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()

@@ -10,6 +10,8 @@ rank, go to which sequences; Spark ranks and places them.
 
 from __future__ import annotations
 
+import os
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -23,36 +25,73 @@ from pyspark.sql import functions as F
 from pitchlake.llm.tables import stored
 
 SEQUENCE = 2048
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 300_000
 RANKED_ROWS = 100_000
 
 
+def _byte_signs() -> list[str]:
+    """The sign that byte-level tokenizers write for each byte: itself if printable, else one from U+0100 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = iter(range(0x100, 0x200))
+    return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
+
+
 class WordEncoder:
-    """Token ids of texts as bytes, from a tokenizer that never joins text across white space.
+    """Token ids of texts as bytes, by a lower-casing byte-level tokenizer that never joins text across white space.
 
     Words repeat, so each is encoded once and remembered, up to a fixed number.
+    Words of plain Latin letters, digits and marks are split here and go
+    straight to the tokenizer's merges; all others pass its whole chain.
     """
 
+    # Letters that have one lower-case form and no other composition.
+    PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]*")
+    PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+    SIGNS = _byte_signs()
+    made: dict[str, WordEncoder] = {}
+
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task for each core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        self.merges = self.tokenizer.model.tokenize
+        self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+
+    @classmethod
+    def of(cls, path: str) -> WordEncoder:
+        """One encoder for all tasks of a worker process."""
+        if path not in cls.made:
+            cls.made[path] = cls(path)
+        return cls.made[path]
+
+    def _part(self, part: str) -> bytes:
+        if part not in self.parts:
+            signs = part if part.isascii() else "".join(map(self.SIGNS.__getitem__, part.encode()))
+            self.parts[part] = b"".join(t.id.to_bytes(4, "little") for t in self.merges(signs))
+        return self.parts[part]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of every text."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = list(set().union(*split) - self.known.keys())
-        for word, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(code.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        for known in (self.words, self.parts):
+            if len(known) > KNOWN_WORDS:
+                known.clear()
+        new, other = set().union(*split) - self.words.keys(), []
+        for word in new:
+            if self.PLAIN.fullmatch(word) and "<|" not in word:
+                self.words[word] = b"".join(map(self._part, self.PARTS.findall(word.lower())))
+            else:
+                other.append(word)
+        for word, code in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
+            self.words[word] = np.array(code.ids, "<u4").tobytes()
+        return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
 def _pieces(path: str, length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(path)
+        encoder = WordEncoder.of(path)
         width = 4 * length
         for batch in batches:
             rows = zip(batch["doc_id"].to_pylist(), batch["text"])
