@@ -27,12 +27,10 @@ from pitchlake.operators.current import latest_per_key
 from pitchlake.operators.seasons import season_table
 
 
-def path_exists(path: str) -> bool:
-    """Whether a file or folder exists, on any file system pyarrow can reach."""
-    import pyarrow.fs as pafs
-
-    fs, p = pafs.FileSystem.from_uri(path)
-    return fs.get_file_info(p).type != pafs.FileType.NotFound
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the file system that Spark itself resolves it to; other failures raise."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
 def materialise(df: DataFrame, stage: str | None = None) -> DataFrame:
@@ -47,7 +45,7 @@ def materialise(df: DataFrame, stage: str | None = None) -> DataFrame:
     if stage is None:
         return df.checkpoint(eager=True)
     spark = df.sparkSession
-    if not path_exists(f"{stage}/_SUCCESS"):
+    if not path_exists(spark, f"{stage}/_SUCCESS"):
         df.write.mode("overwrite").parquet(stage)
     return spark.read.parquet(stage)
 
@@ -104,9 +102,10 @@ def merge_latest(spark: SparkSession, batch: DataFrame, path: str, stage: str |
     restartable; see ``materialise``.
     """
     incoming = latest_per_key(batch.select(*S.RECORD_COLUMNS))
-    if path_exists(path):
-        touched = _with_month(incoming).select(MONTH).distinct()
-        existing = spark.read.parquet(path).join(touched, MONTH, "left_semi").select(*S.RECORD_COLUMNS)
+    if path_exists(spark, path):
+        # one short value per month of match dates: as literals they prune the partitions that are read
+        touched = [r[0] for r in _with_month(incoming).select(MONTH).distinct().collect()]
+        existing = spark.read.parquet(path).where(F.col(MONTH).cast("string").isin(touched)).select(*S.RECORD_COLUMNS)
         incoming = latest_per_key(existing.unionByName(incoming))
     merged = materialise(_with_month(incoming), stage)
     _overwrite_partitions(merged, path, MONTH)
@@ -152,7 +151,7 @@ def merge_season_rows(spark: SparkSession, batch: DataFrame, delivered: DataFram
     fresh = season_table(relevant)
     on = (fresh[S.SEASON] == keys[S.SEASON]) & fresh["Team"].eqNullSafe(keys["Team"])
     fresh = fresh.join(keys, on, "left_semi").select(*S.SEASON_TABLE_COLUMNS)
-    if path_exists(path):
+    if path_exists(spark, path):
         old = read_season_table(spark, path).join(seasons, S.SEASON, "left_semi")
         kept_on = (old[S.SEASON] == keys[S.SEASON]) & old["Team"].eqNullSafe(keys["Team"])
         fresh = old.join(keys, kept_on, "left_anti").unionByName(fresh)

@@ -103,6 +103,7 @@ def replace_partitioned_table(df: DataFrame, name: str, location: str,
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
     (df.hint("rebalance", *partition_by)
        .write.mode("overwrite")
+       .option("partitionOverwriteMode", "static")  # whatever the session prefers
        .partitionBy(*partition_by)
        .option("path", location)
        .saveAsTable(name))

@@ -95,21 +95,21 @@ def cells(lines: DataFrame) -> DataFrame:
                       null_token(value).alias("value"))
 
 
-# Whole numbers of up to nine digits, optionally written with a zero fraction.
-WHOLE_NUMBER = r"^\s*[+-]?[0-9]{1,9}(\.0+)?\s*$"
+# Whole numbers of up to ten digits after leading zeros, optionally written with a zero fraction.
+WHOLE_NUMBER = r"^\s*[+-]?0*[0-9]{1,10}(\.0+)?\s*$"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 DAY_FIRST_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 
 
 def _as_count(cell: Column) -> tuple[Column, Column]:
-    """(int value, is_bad) for a count cell: '3' and '3.0' are 3; '3.7' or 'abc' are bad.
+    """(int value, is_bad) for a count cell: '3' and '3.0' are 3; '3.7', 'abc' or what no int holds are bad.
 
     The text is checked with a pattern before the cast, so malformed cells
     never take the cast's slow failure path.
     """
     ok = cell.rlike(WHOLE_NUMBER)
-    value = F.when(ok, F.regexp_replace(cell, r"\.0+\s*$", "").cast("int"))
-    return value, cell.isNotNull() & ~ok
+    value = F.when(ok, F.regexp_replace(cell, r"\.0+\s*$", "").cast("bigint")).try_cast("int")
+    return value, cell.isNotNull() & value.isNull()
 
 
 def _as_date(cell: Column) -> Column:

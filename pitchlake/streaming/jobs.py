@@ -63,6 +63,29 @@ def _start(df: DataFrame, batch_fn, checkpoint: str, mode: str = "update", avail
     return writer.start()
 
 
+class _Stages:
+    """Folders for the staged rows of micro-batches, inside a query's own checkpoint.
+
+    A new checkpoint so starts without old stages, and a batch replayed after a
+    crash finds its own.  The stages of a batch go once a later one begins.
+    """
+
+    def __init__(self, spark: SparkSession, checkpoint: str):
+        self.spark, self.root = spark, f"{checkpoint.rstrip('/')}/staged"
+        self.made: dict[str, int] = {}
+
+    def folder(self, name: str, batch_id: int) -> str:
+        for path, batch in list(self.made.items()):
+            if batch < batch_id:
+                old = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+                old.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+                del self.made[path]
+        path = f"{self.root}/{name}-{batch_id}"
+        if not incremental.path_exists(self.spark, path):  # only what this run makes is ever deleted
+            self.made[path] = batch_id
+        return path
+
+
 # Current-state matches ------------------------------------------------------------------------
 
 def current_matches(spark: SparkSession, source: DataFrame, table: str, checkpoint: str,
@@ -72,8 +95,10 @@ def current_matches(spark: SparkSession, source: DataFrame, table: str, checkpoi
     Merged partitions are staged per micro-batch before they replace the
     table's, so a batch replayed after a crash completes the same replacement.
     """
+    stages = _Stages(spark, checkpoint)
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        incremental.merge_latest(spark, batch, table, stage=f"{table}_staged/batch={batch_id}")
+        incremental.merge_latest(spark, batch, table, stage=stages.folder("matches", batch_id))
     return _start(source, merge, checkpoint, "append", available_now, None)
 
 
@@ -83,38 +108,30 @@ def live_standings(spark: SparkSession, source: DataFrame, competitions: DataFra
                    standings_table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """League tables kept current as deliveries arrive; corrections replace earlier versions.
 
-    Each micro-batch is merged into the current-state match table, then only
-    the tables (Division, season_year) it touches are recomputed from the
-    current matches and replaced in the standings, which are partitioned by
-    Division and season_year.
+    Each micro-batch is merged into the current-state match table, then the
+    league tables of the competitions it touches are recomputed from the current
+    matches.  The standings are small (a row per team and season) and are
+    written whole.
     """
+    stages = _Stages(spark, checkpoint)
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        incremental.merge_latest(spark, batch, current_table,
-                                 stage=f"{current_table}_staged/batch={batch_id}")
-        touched = (batch.where(F.col(S.HOME_TEAM).isNotNull() & F.col(S.AWAY_TEAM).isNotNull())
-                   .select(S.DIVISION, season_year(S.SEASON).alias("season_year")).distinct())
-        cur = incremental.read_current(spark, current_table)
+        incremental.merge_latest(spark, batch, current_table, stage=stages.folder("matches", batch_id))
+        # a correction may move a match to another season, but never to another competition
+        touched = [r[0] for r in batch.select(S.DIVISION).distinct().collect()]
+        cur = incremental.read_current(spark, current_table).where(F.col(S.DIVISION).isin(touched))
         played = (cur.where(F.col(S.HOME_TEAM).isNotNull() & F.col(S.AWAY_TEAM).isNotNull()
                             & F.col(S.HOME_GOALS).isNotNull() & F.col(S.AWAY_GOALS).isNotNull())
                   .withColumn("season_year", season_year(S.SEASON)))
-        played = played.join(touched, [S.DIVISION, "season_year"], "left_semi")
-        table = results.league_standings(league_only(played, competitions))
-        # Replacing every touched table, including one that lost all its rows.
-        _replace_tables(spark, table, touched, standings_table,
-                        stage=f"{standings_table}_staged/batch={batch_id}")
+        fresh = results.league_standings(league_only(played, competitions))
+        if incremental.path_exists(spark, standings_table):
+            old = spark.read.parquet(standings_table)
+            fresh = old.where(~F.col(S.DIVISION).isin(touched)).unionByName(fresh.select(*old.columns))
+        staged = incremental.materialise(fresh, stages.folder("standings", batch_id))
+        staged.write.mode("overwrite").parquet(standings_table)
     return _start(source, merge, checkpoint, "append", available_now, None)
 
 
-def _replace_tables(spark: SparkSession, fresh: DataFrame, touched: DataFrame, path: str, stage: str) -> None:
-    """Replace all rows of the touched league tables with the freshly computed ones (staged per batch)."""
-    if incremental.path_exists(path):
-        old = spark.read.parquet(path)
-        cond = old[S.DIVISION].eqNullSafe(touched[S.DIVISION]) & old["season_year"].eqNullSafe(
-            touched["season_year"])
-        fresh = old.join(touched, cond, "left_anti").unionByName(fresh.select(*old.columns))
-    incremental.materialise(fresh, stage).write.mode("overwrite").parquet(path)
-
-
 # Weekly goals with a lateness rule --------------------------------------------------------------
 
 LATE_AFTER_DAYS = 60
