@@ -174,7 +174,7 @@ def _predictions(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = shared.value
         for batch in batches:
-            for rows, data, offsets in slices(batch["text"]):
+            for rows, data, offsets in slices(batch["text"], 2 << 20):
                 starts, ends, first = word_spans(data, offsets)
                 found = np.zeros((len(offsets) - 1, len(network.languages)))
                 if len(starts):

@@ -36,7 +36,7 @@ from pitchlake.llm.text import mix, shingle_sets, slices
 WORDS = 5
 PERCENT = 75
 CELLS = 1 << 20
-RUN = 1 << 22
+RUN = 1 << 21
 NEIGHBOURS = 5
 LEAST_BITS = 256
 
@@ -90,7 +90,7 @@ def _summaries(words: int):
 
 
 def _frequencies(words: int, percent: int):
-    """Counts, by hash cell, of blocks that occur again within a run of a few million."""
+    """Counts, by hash cell, of blocks that occur again within a run of about two million."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells, waiting, held = np.zeros(CELLS, np.int64), [], 0
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pitchlake.llm.tables import stored
 
 SEQUENCE = 2048
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 200_000
 RANKED_ROWS = 100_000
 
 

@@ -60,7 +60,7 @@ def _tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _TABLES["power"], _TABLES["inverse"]
 
 
-def slices(column: pa.Array, max_bytes: int = 4 << 20) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+def slices(column: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Rows of a string column in runs of about ``max_bytes``: (rows, bytes, offsets); null is empty."""
     if column.null_count:
         column = column.fill_null("")
