@@ -13,11 +13,11 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import islice
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pitchlake.llm.tables import stored
 
 SEQUENCE = 2048
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 500_000
 RANKED_ROWS = 100_000
 
 
@@ -36,6 +36,17 @@ def _byte_signs() -> list[str]:
     return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
 
 
+class _Known(dict):
+    """Values by key, made by ``make`` when first asked for."""
+
+    def __init__(self, make: Callable[[str], bytes]):
+        self.make = make
+
+    def __missing__(self, key: str) -> bytes:
+        value = self[key] = self.make(key)
+        return value
+
+
 class WordEncoder:
     """Token ids of texts as bytes, by a lower-casing byte-level tokenizer that never joins text across white space.
 
@@ -56,8 +67,7 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.merges = self.tokenizer.model.tokenize
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        self.words, self.parts = _Known(self._word), _Known(self._part)
 
     @classmethod
     def of(cls, path: str) -> WordEncoder:
@@ -67,26 +77,22 @@ class WordEncoder:
         return cls.made[path]
 
     def _part(self, part: str) -> bytes:
-        if part not in self.parts:
-            signs = part if part.isascii() else "".join(map(self.SIGNS.__getitem__, part.encode()))
-            self.parts[part] = b"".join(t.id.to_bytes(4, "little") for t in self.merges(signs))
-        return self.parts[part]
+        signs = part if part.isascii() else "".join(map(self.SIGNS.__getitem__, part.encode()))
+        return array("I", [t.id for t in self.merges(signs)]).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha():
+            return self.parts[word.lower()]
+        if self.PLAIN.fullmatch(word) and "<|" not in word:
+            return b"".join(map(self.parts.__getitem__, self.PARTS.findall(word.lower())))
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of every text."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
+        """Ids of every text, as 32-bit numbers."""
         for known in (self.words, self.parts):
             if len(known) > KNOWN_WORDS:
                 known.clear()
-        new, other = set().union(*split) - self.words.keys(), []
-        for word in new:
-            if self.PLAIN.fullmatch(word) and "<|" not in word:
-                self.words[word] = b"".join(map(self._part, self.PARTS.findall(word.lower())))
-            else:
-                other.append(word)
-        for word, code in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
-            self.words[word] = np.array(code.ids, "<u4").tobytes()
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+        return [b"".join(map(self.words.__getitem__, t.replace("\n", " ").split(" "))) for t in texts]
 
 
 def _pieces(path: str, length: int):
