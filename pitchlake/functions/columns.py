@@ -19,13 +19,7 @@ def col(c: str | Column) -> Column:
 
 
 def recorded(c: str | Column, sentinel: int = S.NOT_RECORDED) -> Column:
-    """Keep a statistic only when it was recorded: not NULL, not NaN, not the sentinel."""
-    c = col(c)
-    return F.when(c != F.lit(sentinel), c)
-
-
-def recorded_double(c: str | Column, sentinel: int = S.NOT_RECORDED) -> Column:
-    """``recorded`` for floating input, where NaN also means not recorded."""
+    """Keep a statistic, whole or floating, only when it was recorded: not NULL, not NaN, not the sentinel."""
     c = col(c)
     return F.when(~F.isnan(c) & (c != F.lit(sentinel)), c)
 

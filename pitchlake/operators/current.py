@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlake import schema as S
@@ -78,3 +78,24 @@ def team_match_rows(matches: DataFrame, keep: Sequence[str] = (S.DIVISION, S.DAT
     sides = F.array(side("home", S.HOME_TEAM, S.AWAY_TEAM, S.HOME_GOALS, S.AWAY_GOALS),
                     side("away", S.AWAY_TEAM, S.HOME_TEAM, S.AWAY_GOALS, S.HOME_GOALS))
     return matches.select(*keep, F.inline(sides))
+
+
+def match_versions(records: DataFrame) -> DataFrame:
+    """Every delivered version of each match, with the load times between which it was valid.
+
+    A delivery starts a version if any match column differs from the delivery
+    just before it (NULL equals NULL, NaN equals NaN).  ``valid_to`` is NULL
+    for the latest version.  Copies loaded at one time are one delivery and
+    are dropped first, so a window holds only a match's distinct deliveries.
+    """
+    key = list(S.MATCH_KEY)
+    compared = F.struct(*[F.col(c) for c in S.MATCH_COLUMNS if c not in key])
+    deliveries = records.select(S.DIVISION, *S.MATCH_COLUMNS, S.LOADED_AT).dropDuplicates([*key, S.LOADED_AT])
+    in_order = Window.partitionBy(*key).orderBy(S.LOADED_AT)
+    starts = (deliveries.withColumn("_before", F.lag(compared).over(in_order))
+              .where(F.col("_before").isNull() | ~F.col("_before").eqNullSafe(compared)))
+    return starts.select(
+        S.DIVISION, *S.MATCH_COLUMNS,
+        F.row_number().over(in_order).alias("version"),
+        F.col(S.LOADED_AT).alias("valid_from"),
+        F.lead(S.LOADED_AT).over(in_order).alias("valid_to"))

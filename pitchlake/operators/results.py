@@ -253,3 +253,16 @@ def home_away_split(matches: DataFrame) -> DataFrame:
         "home_ppg": F.try_divide(F.col("home_points").cast("double"), F.col("home_played").cast("double")),
         "away_ppg": F.try_divide(F.col("away_points").cast("double"), F.col("away_played").cast("double")),
     })
+
+
+def form_table(matches: DataFrame, last: int = 5) -> DataFrame:
+    """Per team and match day: points of this and the team's latest earlier matches, ``last`` in all.
+
+    Only matches of the same Division and season count.
+    """
+    key = [S.DIVISION, "season_year", "Team"]
+    window = Window.partitionBy(*key).orderBy(S.DATE).rowsBetween(1 - last, Window.currentRow)
+    return team_match_rows(matches).select(
+        *key, S.DATE,
+        F.count("points").over(window).cast("int").alias("form_matches"),
+        F.sum("points").over(window).cast("int").alias("form_points"))

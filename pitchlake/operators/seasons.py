@@ -66,7 +66,7 @@ def side_struct(side: str, perspective: str) -> Column:
         flag(r == loss).alias("loss"),
         flag(r == "D").alias("draw"),
     ]
-    fields += [recorded(f"{prefix}Team{stem}").alias(name)
+    fields += [recorded(f"{prefix}Team{stem}").cast("int").alias(name)
                for stem, name in zip(S.STAT_STEMS, SIDE_STATS)]
     return F.struct(*fields)
 

@@ -49,3 +49,12 @@ def season_job(spark: SparkSession, matches: DataFrame, cfg: LakeConfig) -> Data
     """Roll match rows up to the season table, publish it and load it into the catalog."""
     season = season_table(matches, perspective=cfg.perspective)
     return publish_season_table(spark, season, cfg)
+
+
+def season_job_from_table(spark: SparkSession, table: str, cfg: LakeConfig) -> DataFrame:
+    """The season job over a warehouse table, read by its catalog name.
+
+    Statistics may be stored as doubles with NaN for what was not recorded.
+    Only the columns that the season table needs are read.
+    """
+    return season_job(spark, lake.scan_table(spark, table), cfg)

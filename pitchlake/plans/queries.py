@@ -151,6 +151,16 @@ def team_recent_form(spark: SparkSession, folder: str) -> DataFrame:
     return results.recent_form(_played(spark, folder))
 
 
+def team_form_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Points of each team over its last five league matches of the season, match day by match day."""
+    return results.form_table(_league_played(spark, folder))
+
+
+def match_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered version of each match with the period in which it was valid."""
+    return current.match_versions(tables.match_records(spark, folder))
+
+
 def cumulative_points_progression(spark: SparkSession, folder: str) -> DataFrame:
     """Running league points of each team through each season, match by match."""
     return results.cumulative_points(_league_played(spark, folder))
