@@ -48,8 +48,11 @@ def fill_half_time_goals(df: DataFrame, columns: Iterable[str] = S.HALF_TIME_GOA
 
 def fill_stat_sentinel(df: DataFrame, columns: Iterable[str] = S.STAT_COLUMNS,
                        sentinel: int = S.NOT_RECORDED) -> DataFrame:
-    """Missing statistics become the not-recorded sentinel."""
-    return _fill(df, sentinel, columns)
+    """Missing statistics (NULL, or NaN on floating columns) become the not-recorded sentinel."""
+    columns = list(columns)
+    floating = [c for c in columns if c in df.columns and df.schema[c].dataType.typeName() in ("double", "float")]
+    known = df.withColumns({c: F.when(~F.isnan(c), F.col(c)) for c in floating}) if floating else df
+    return _fill(known, sentinel, columns)
 
 
 def mask_stat_sentinel(df: DataFrame, columns: Iterable[str] = S.STAT_COLUMNS,

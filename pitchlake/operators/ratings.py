@@ -86,6 +86,7 @@ def pagerank(matches: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_
     global sum is needed, so iterations chain without driver round-trips.
     Every ``check_every`` iterations the ranks are checkpointed (cutting the
     lineage) and the largest relative change decides whether to stop.
+    Ranks that still change after ``max_iter`` iterations raise an error.
     """
     home, away = F.col(S.HOME_TEAM), F.col(S.AWAY_TEAM)
     nodes = matches.select(F.explode(F.array(home, away)).alias("node")).distinct().checkpoint(eager=True)
@@ -113,6 +114,8 @@ def pagerank(matches: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_
             previous = ranks
             if change is not None and change < tol:
                 break
+    else:
+        raise RuntimeError(f"PageRank has not settled after {max_iter} iterations")
     total = ranks.agg(F.sum("y")).first()[0]
     return ranks.select(F.col("node").alias("Team"), (F.col("y") / F.lit(total)).alias("score"))
 

@@ -46,7 +46,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")  # local-cluster has executors of its own
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

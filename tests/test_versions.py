@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from pitchlake import schema as S
+from pitchlake.operators.cleaning import fill_stat_sentinel
 from pitchlake.operators.current import match_versions
 from pitchlake.plans import jobs
 from pitchlake.session import run_folder
@@ -37,3 +38,8 @@ def test_season_job_reads_a_table_of_doubles_by_name(spark, small):
     found = spark_rows(jobs.season_job_from_table(spark, cfg.partitioned_table, cfg))
     plain = jobs.LakeConfig(root=run_folder(spark, "test-whole"), season_table="test_whole_season")
     assert_same_rows(spark_rows(jobs.season_job(spark, records, plain)), found)
+
+
+def test_sentinel_fills_null_and_nan(spark):
+    found = fill_stat_sentinel(spark.createDataFrame([(1.0,), (None,), (float("nan"),)], "HomeTeamShots double"))
+    assert sorted(r[0] for r in found.collect()) == [-1.0, -1.0, 1.0]
