@@ -12,11 +12,16 @@ percentage.  The join is exact and never lists the pairs of a group:
    all sets, a linked pair shows at least one equal block (pigeonhole).  The
    order puts rare blocks first, so passages that many documents quote are
    rarely shown.
-3. Among the sets that show a block, each is compared with the first and with
+3. A shown block carries its lateness: how many elements come before it, less the
+   set's share of ``d``.  All that comes before the first equal block differs, so
+   two sets can link only if their latenesses there add up to no more than zero.
+   A passage that many documents quote comes late in all of them, and they are
+   never compared for its sake.
+4. Among the sets that show a block, each is compared with the first and with
    the few just before it, in an order by hash.  So a group of copies becomes one
    component after a few comparisons for each member, even if many of its pairs
    are just too far apart.
-4. Sets that share a block and are still in different components are compared
+5. Sets that share a block and are still in different components are compared
    next: short sketches rule out most pairs, whole shingle sets decide the rest.
 """
 
@@ -26,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.llm.components import connected_components
@@ -39,6 +44,8 @@ CELLS = 1 << 20
 RUN = 1 << 21
 NEIGHBOURS = 5
 LEAST_BITS = 256
+# A shown block is one number: 48 bits of hash, then its lateness plus this; the early ones, up to zero, sort first.
+ON_TIME = (1 << 15) - 1
 
 
 def _signed(x: np.ndarray) -> np.ndarray:
@@ -55,8 +62,8 @@ def _bands(sizes: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.nda
         yield rows, band, (100 - percent) * (n + other) // (100 + percent)
 
 
-def _blocks(sets: np.ndarray, at: np.ndarray, rows: np.ndarray, band: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One hash for the bit pattern of every non-empty sketch block of ``rows``, and the offsets of the rows."""
+def _blocks(sets: np.ndarray, at: np.ndarray, rows: np.ndarray, band: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every non-empty sketch block of ``rows``: a hash of its bit pattern, its parity; and the offsets of the rows."""
     n = at[rows + 1] - at[rows]
     ends = np.cumsum(n)
     first = ends - n
@@ -70,7 +77,8 @@ def _blocks(sets: np.ndarray, at: np.ndarray, rows: np.ndarray, band: np.ndarray
     starts = np.flatnonzero(new)
     pattern = np.bitwise_xor.reduceat(mix(own), starts) if len(starts) else own
     offsets = np.searchsorted(starts, np.append(first, len(own)))
-    return mix(pattern + np.repeat(band, np.diff(offsets)).astype(np.uint64) * np.uint64(0x9FB21C651E98DF25)), offsets
+    hashes = mix(pattern + np.repeat(band, np.diff(offsets)).astype(np.uint64) * np.uint64(0x9FB21C651E98DF25))
+    return hashes, np.diff(np.append(starts, len(own))) & 1, offsets
 
 
 def _set_ids(sets: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -122,11 +130,14 @@ def _shown_blocks(words: int, percent: int, frequency):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank = frequency.value
 
-        def first(tokens: np.ndarray, most: int) -> np.ndarray:
-            if len(tokens) <= most:
-                return tokens
+        def first(tokens: np.ndarray, odd: np.ndarray, most: int, n: int, band: int) -> np.ndarray:
             order = (rank[(tokens % np.uint64(CELLS)).astype(np.int64)] << np.uint64(40)) | (tokens >> np.uint64(24))
-            return tokens[np.argpartition(order, most - 1)[:most]]
+            shown = np.argpartition(order, most - 1)[:most] if len(tokens) > most else np.arange(len(tokens))
+            shown = shown[np.argsort(order[shown])]
+            # Different patterns in one block differ in at least as many elements as the two have odd parities.
+            before = np.cumsum(odd[shown]) - odd[shown]
+            late = ((100 + percent) * before - (100 - percent) * n) * 256 >> band
+            return (tokens[shown] & np.uint64(0xFFFFFFFFFFFF0000)) | (late + ON_TIME).astype(np.uint64)
 
         for batch in batches:
             for _, data, offsets in slices(batch["text"]):
@@ -134,11 +145,12 @@ def _shown_blocks(words: int, percent: int, frequency):
                 ids = _set_ids(sets, at)
                 keys, owners = [], []
                 for rows, band, differing in _bands(np.diff(at), percent):
-                    blocks, to = _blocks(sets, at, rows, band)
+                    blocks, odd, to = _blocks(sets, at, rows, band)
                     for r, b, d, x, y in zip(rows.tolist(), band.tolist(), differing.tolist(), to[:-1].tolist(), to[1:].tolist()):
-                        shown = [first(blocks[x:y], d + 1)]
+                        own = sets[at[r]:at[r + 1]]
+                        shown = [first(blocks[x:y], odd[x:y], d + 1, len(own), b)]
                         if y - x <= d:  # too few blocks for the pigeonhole: single elements do
-                            shown.append(first(mix(sets[at[r]:at[r + 1]] + np.uint64(b + 1)), d + 1))
+                            shown.append(first(mix(own + np.uint64(b + 1)), np.ones(len(own), np.int64), d + 1, len(own), b))
                         for s in shown:
                             keys.append(s)
                             owners.append((ids[r], len(s)))
@@ -149,33 +161,46 @@ def _shown_blocks(words: int, percent: int, frequency):
     return run
 
 
+def _late(block):
+    """Lateness of shown blocks, in a column or an array."""
+    return (block.bitwiseAND(0xFFFF) if isinstance(block, Column) else block & 0xFFFF) - ON_TIME
+
+
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by block and set: each further set of a block with the block's first set and those just before."""
-    keys, sets, heads = (np.zeros(0, np.int64) for _ in range(3))
+    """From rows sorted by block, early ones first, and set: each further set of a block with those to compare it with.
+
+    These are the block's first set and the few just before, where latenesses
+    allow a link; the set itself stands in for others.  Blocks that no set
+    shows early are left out.
+    """
+    blocks, sets, heads, tops = (np.zeros(0, np.int64) for _ in range(4))
     for batch in batches:
-        held = len(keys)
-        keys, sets = (np.concatenate([old, batch[c].to_numpy()]) for old, c in ((keys, "block"), (sets, "set_id")))
-        new = np.ones(len(keys), bool)
-        new[1:] = (keys[1:] != keys[:-1]) | (sets[1:] != sets[:-1])
+        held = len(blocks)
+        blocks, sets = (np.concatenate([old, batch[c].to_numpy()]) for old, c in ((blocks, "block"), (sets, "set_id")))
+        new = np.ones(len(blocks), bool)
+        new[1:] = (blocks[1:] != blocks[:-1]) | (sets[1:] != sets[:-1])
         new[:held] = True
-        keys, sets = keys[new], sets[new]
-        at = np.arange(len(keys))
-        first = np.ones(len(keys), bool)
-        first[1:] = keys[1:] != keys[:-1]
-        known = heads
-        heads = sets[np.maximum.accumulate(np.where(first, at, 0))]
+        blocks, sets = blocks[new], sets[new]
+        hashes, late = blocks >> 16, _late(blocks)
+        first = np.ones(len(blocks), bool)
+        first[1:] = hashes[1:] != hashes[:-1]
+        start = np.maximum.accumulate(np.where(first, np.arange(len(blocks)), 0))
+        known, heads, tops = (heads, tops), sets[start], late[start]
         if held:  # the rows held back know their heads, and so do the rows of the block that they end in
-            heads[:held] = known
-            heads[held:][keys[held:] == keys[held - 1]] = known[-1]
-        keep = (at >= held) & (sets != heads)
+            same = hashes[held:] == hashes[held - 1]
+            for now, old in zip((heads, tops), known):
+                now[:held] = old
+                now[held:][same] = old[-1]
+        keep = (np.arange(len(blocks)) >= held) & (sets != heads) & (tops <= 0)
         if keep.any():
-            out = {"block": keys[keep], "member": sets[keep], "head": heads[keep]}
-            for k in range(1, NEIGHBOURS + 1):  # the head stands in where the block has no such neighbour
-                near = heads.copy()
-                near[k:] = np.where(keys[k:] == keys[:-k], sets[:-k], near[k:])
+            out = {"block": blocks[keep], "member": sets[keep], "head": heads[keep],
+                   "near_0": np.where(late + tops <= 0, heads, sets)[keep]}
+            for k in range(1, NEIGHBOURS + 1):
+                near = sets.copy()
+                near[k:] = np.where((hashes[k:] == hashes[:-k]) & (late[k:] + late[:-k] <= 0), sets[:-k], near[k:])
                 out[f"near_{k}"] = near[keep]
             yield pa.RecordBatch.from_pydict(out)
-        keys, sets, heads = keys[-NEIGHBOURS:], sets[-NEIGHBOURS:], heads[-NEIGHBOURS:]
+        blocks, sets, heads, tops = (x[-NEIGHBOURS:] for x in (blocks, sets, heads, tops))
 
 
 def _sketch(own: np.ndarray) -> bytes:
@@ -248,9 +273,9 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
         rank[cell] = min(n, (1 << 24) - 1)
     frequency = spark.sparkContext.broadcast(rank)
 
-    near = [f"near_{k}" for k in range(1, NEIGHBOURS + 1)]
+    near = [f"near_{k}" for k in range(NEIGHBOURS + 1)]
     meetings = stored(docs.where("doc_id is not null").mapInArrow(_shown_blocks(words, percent, frequency), "block long, set_id long")
-                      .repartition("block").sortWithinPartitions("block", "set_id")
+                      .repartition(F.shiftright("block", 16)).sortWithinPartitions(F.shiftright("block", 15), "set_id")
                       .mapInArrow(_meetings, ", ".join(f"{c} long" for c in ("block", "member", "head", *near))))
 
     def encoded(pairs: DataFrame, sides: tuple[str, str], column: str, encode) -> DataFrame:
@@ -269,7 +294,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
         sets = encoded(likely, ("a", "b"), "shingles", np.ndarray.tobytes)
         return stored(_with_sides(likely, sets, "n", "shingles").mapInArrow(_pairs_where(_sets_link, "shingles", percent), "a long, b long"))
 
-    links = linked(meetings.select(F.col("member").alias("a"), F.explode(F.array("head", *near)).alias("b")).where("a <> b").distinct())
+    links = linked(meetings.select(F.col("member").alias("a"), F.explode(F.array(*near)).alias("b")).where("a <> b").distinct())
     joined = stored(connected_components(links))
 
     more = linked(_apart(meetings, joined))
@@ -284,14 +309,15 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
 
 
 def _apart(meetings: DataFrame, joined: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of sets that share a block, no component yet, and haven't been compared as neighbours."""
-    crowded = meetings.groupBy("block").count().where(F.col("count") > NEIGHBOURS + 1).select("block")
-    named = meetings.select("block", "member", "head").join(crowded, "block", "left_semi")
+    """Distinct pairs (a, b) of sets that may link by a block, share no component yet, and haven't been compared as neighbours."""
+    met = meetings.select(F.shiftright("block", 16).alias("block"), _late(F.col("block")).alias("late"), "member", "head")
+    crowded = met.groupBy("block").count().where(F.col("count") > NEIGHBOURS + 1).select("block")
+    named = met.join(crowded, "block", "left_semi")
     for side in ("member", "head"):
         named = (named.join(joined.select(F.col("node").alias(side), F.col("component").alias(f"{side}_in")), side, "left")
                  .withColumn(f"{side}_in", F.coalesce(f"{side}_in", side)))
-    odd = named.where("member_in <> head_in")  # all have been compared with the head
-    with_rest = (odd.select("block", F.col("member").alias("a"), F.col("member_in").alias("in_a"))
-                 .join(named.select("block", F.col("member").alias("b"), F.col("member_in").alias("in_b")), "block")
-                 .where("in_a <> in_b").select("a", "b"))
+    odd = named.where("member_in <> head_in")  # wherever they may link, all have been compared with the head
+    with_rest = (odd.select("block", F.col("late").alias("late_a"), F.col("member").alias("a"), F.col("member_in").alias("in_a"))
+                 .join(named.select("block", F.col("late").alias("late_b"), F.col("member").alias("b"), F.col("member_in").alias("in_b")), "block")
+                 .where("in_a <> in_b and late_a + late_b <= 0").select("a", "b"))
     return with_rest.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
