@@ -10,14 +10,16 @@ first failure (an exception propagates; later steps never start).
 
 from __future__ import annotations
 
-import re
+from urllib.parse import quote_plus
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitchlake import schema as S
 from pitchlake.plans.jobs import LakeConfig, season_job
+from pitchlake.operators.joins import broadcast_if_small
 from pitchlake.operators.partitioning import spread_over_cores
 from pitchlake.sources import lake, landing
 
@@ -72,10 +74,17 @@ def monthly_refresh(spark: SparkSession, records: DataFrame, lines: DataFrame, c
 
 # Per-file conversion of landed CSV files to Parquet -----------------------------------------
 
+OBJECT = "source_object"
+
+
 def converted_object_name(file_name: str) -> str:
-    """Object name for a converted file: its path with separators made safe."""
-    stem = file_name[:-4] if file_name.endswith(".csv") else file_name
-    return re.sub(r"[^A-Za-z0-9_.=-]", "_", stem)
+    """Folder of a converted file: its whole name, URL-encoded with ``~`` for ``%``, so no two files share one."""
+    return f"{OBJECT}=" + quote_plus(file_name).replace("~", "%7E").replace("%", "~")
+
+
+def _object_key(file_name: Column) -> Column:
+    """``converted_object_name`` without its prefix, as a column."""
+    return F.replace(F.replace(F.url_encode(file_name), F.lit("%"), F.lit("~")), F.lit("*"), F.lit("~2A"))
 
 
 def check_csv_name(file_name: str) -> None:
@@ -83,82 +92,63 @@ def check_csv_name(file_name: str) -> None:
         raise ValueError(f"not a CSV file name: {file_name}")
 
 
-def _write_parts(out_root: str):
-    """mapInPandas body: each task writes its share of every file it holds as one part.
+def _layouts(lines: DataFrame) -> DataFrame:
+    """Per file: its object, its header names in alphabetical order and the field each stands for.
 
-    The function is self-contained (imports inside, no package references) so
-    Python workers can run it without this package on their path.
+    A name that repeats an earlier one, whatever the case, gets its position appended.
     """
-    def write(batches):
-        import posixpath
-        import re
-
-        import pandas as pd
-        import pyarrow as pa
-        import pyarrow.fs as pafs
-        import pyarrow.parquet as pq
-        from pyspark import TaskContext
-
-        ctx = TaskContext.get()
-        part, attempt = ctx.partitionId(), ctx.attemptNumber()
-        fs, base = pafs.FileSystem.from_uri(out_root)
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        df = pd.concat(frames, ignore_index=True)
-        for file_name, rows in df.groupby("file_name", sort=False):
-            names = list(rows["names"].iloc[0])
-            width = len(names)
-            data = rows[rows["line_no"] > 1]
-            cols = [[] for _ in range(width)]
-            for fields in data["fields"]:
-                fields = list(fields)
-                for i in range(width):
-                    cols[i].append(fields[i] if i < len(fields) else None)
-            schema = pa.schema([pa.field(n, pa.string()) for n in names])
-            table = pa.Table.from_arrays([pa.array(c, pa.string()) for c in cols], schema=schema)
-            stem = file_name[:-4] if file_name.endswith(".csv") else file_name
-            folder = posixpath.join(base, re.sub(r"[^A-Za-z0-9_.=-]", "_", stem) + ".parquet")
-            fs.create_dir(folder, recursive=True)
-            # Each attempt writes its own hidden file, then moves it over the
-            # part name: a retried or speculative task leaves one whole part.
-            final = posixpath.join(folder, f"part-{part:05d}.parquet")
-            staged = posixpath.join(folder, f"_part-{part:05d}-attempt-{attempt}.parquet")
-            pq.write_table(table, staged, filesystem=fs)
-            fs.move(staged, final)
-            yield pd.DataFrame({"file_name": [file_name], "written": [len(data)]})
-    return write
+    lowered = F.transform("names", F.lower)
+    unique = F.transform("names", lambda n, i: F.when(F.array_contains(F.slice(lowered, F.lit(1), i), F.lower(n)),
+                                                      F.concat(n, F.lit("_"), i + 1)).otherwise(n))
+    fields = F.array_sort(F.transform(unique, lambda n, i: F.struct(n.alias("name"), (i + 1).alias("place"))))
+    return (landing.headers(lines).select("file_name", fields.alias("header"))
+            .select("file_name", _object_key(F.col("file_name")).alias(OBJECT),
+                    F.col("header.name").alias("layout"), F.col("header.place").alias("places")))
 
 
 def convert_landing_files(spark: SparkSession, lines: DataFrame, out_root: str) -> DataFrame:
     """Write each ``.csv`` landed file as its own Parquet object below ``out_root``.
 
-    An object has one text column per header name (as written) and one row
-    per non-blank data line; missing trailing fields are NULL.  Lines keep
-    their partitioning: each task writes the share of each file it holds as
-    one part file, so a very large file is written by many tasks.  Files not
-    named ``*.csv`` are refused: their report row has status ``rejected_name``
-    and nothing is written for them (``convert_landing_file`` raises instead).
+    An object has one text column per header name (as written, in alphabetical
+    order) and one row per non-blank data line; missing trailing fields are
+    NULL.  Files with the same header names, in any order, are written by one
+    job, which spreads a very large file over several tasks.  Converting a file
+    again replaces its object and leaves the others alone.  Files not named
+    ``*.csv`` are refused: their report row has status ``rejected_name`` and
+    nothing is written for them (``convert_landing_file`` raises instead).
 
     Returns one row per landed file: status, rows written and header width.
     """
-    text = landing.clean_text(spread_over_cores(lines))
-    csv = text.where(landing.is_csv_name() & ((F.col("line_no") == 1) | (F.col("text") != "")))
-    fields = csv.select("file_name", "line_no", landing.split_fields(F.col("text")).alias("fields"))
-    with_header = fields.join(landing.headers(lines).select("file_name", "names"), "file_name")
-    written = with_header.mapInPandas(_write_parts(out_root), "file_name string, written long")
-    # Materialise once: the writes must run exactly once, whatever reads the report later.
-    per_file = written.groupBy("file_name").agg(F.sum("written").alias("rows")).checkpoint(eager=True)
-    widths = landing.headers(lines).select("file_name", F.size("names").cast("int").alias("width"))
-    files = lines.select("file_name").distinct()
-    report = files.join(widths, "file_name", "left").join(per_file, "file_name", "left")
+    csv = lines.where(landing.is_csv_name())
+    heads = _layouts(csv)
+    body = landing.clean_text(spread_over_cores(csv.where(F.col("line_no") > 1))).where(F.col("text") != "")
+    cells = (body.select("file_name", landing.split_fields(F.col("text")).alias("fields"))
+             .join(broadcast_if_small(heads), "file_name")
+             .select(OBJECT, "layout", F.transform("places", lambda p: F.try_element_at("fields", p)).alias("cells"))
+             .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        for (layout,) in heads.select("layout").distinct().collect():  # one row per set of header names
+            same = cells.where(F.col("layout") == F.array(*map(F.lit, layout)))
+            (same.select(OBJECT, *(F.col("cells")[i].alias(name) for i, name in enumerate(layout)))
+             .hint("rebalance", OBJECT)
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(OBJECT).parquet(out_root))
+    finally:
+        cells.unpersist()
+
+    counts = landing.clean_text(lines).groupBy("file_name").agg(
+        F.count_if((F.col("line_no") > 1) & (F.col("text") != "")).alias("rows"))
+    files = counts.join(heads.select("file_name", "layout"), "file_name", "left")
+    # A partitioned write makes no folder for a file with a header only.
+    for name, layout in files.where((F.col("rows") == 0) & F.col("layout").isNotNull()).select("file_name", "layout").toLocalIterator():
+        empty = spark.createDataFrame([], T.StructType([T.StructField(n, T.StringType()) for n in layout]))
+        empty.write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/{converted_object_name(name)}")
+
     accepted = landing.is_csv_name()
-    report = report.select(
+    return files.select(
         "file_name",
         F.when(accepted, "converted").otherwise("rejected_name").alias("status"),
-        F.when(accepted, F.coalesce("rows", F.lit(0))).otherwise(0).cast("bigint").alias("rows"),
-        F.when(accepted, F.coalesce("width", F.lit(0))).otherwise(0).cast("int").alias("columns"))
-    return report
+        F.when(accepted & F.col("layout").isNotNull(), F.col("rows")).otherwise(0).cast("bigint").alias("rows"),
+        F.when(accepted, F.coalesce(F.size("layout"), F.lit(0))).otherwise(0).cast("int").alias("columns"))
 
 
 def convert_landing_file(spark: SparkSession, lines: DataFrame, file_name: str, out_root: str) -> DataFrame:

@@ -78,6 +78,18 @@ def test_manifest_accounts_for_every_line(spark, case):
             assert r.loaded + r.quarantined + r.blank == r.n_lines - 1
 
 
+def _object(out_root, name):
+    return pq.read_table(sorted(glob.glob(os.path.join(glob.escape(out_root), ingest.converted_object_name(name), "*.parquet"))),
+                         partitioning=None)
+
+
+def _data_fields(folder, name, width):
+    """The fields of a file's data lines, cut or filled up to the header's width."""
+    rows = pq.read_table(f"{folder}/landing_lines.parquet", filters=[("file_name", "=", name)]).to_pylist()
+    texts = [brute._clean(r["line"], False) for r in rows if r["line_no"] > 1]
+    return [tuple((brute._fields(t) + [""] * width)[:width]) for t in texts if t]
+
+
 def test_convert_writes_one_object_per_file(spark, small):
     lines = tables.landing_lines(spark, small)
     out_root = run_folder(spark, "test-convert")
@@ -88,14 +100,37 @@ def test_convert_writes_one_object_per_file(spark, small):
             assert (r.status, r.rows, r.columns) == ("rejected_name", 0, 0)
             continue
         assert r.status == "converted" and r.columns == len(headers[name])
-        obj = os.path.join(out_root, ingest.converted_object_name(name) + ".parquet")
-        table = pq.read_table(sorted(glob.glob(obj + "/*.parquet")))
-        assert table.column_names == headers[name]
+        table = _object(out_root, name)
+        assert table.column_names == sorted(headers[name])
         assert table.num_rows == r.rows == stats[name]["n_lines"] - 1 - stats[name]["blank"]
+        written = sorted(tuple(row[c] or "" for c in headers[name]) for row in table.to_pylist())
+        assert written == sorted(_data_fields(small, name, len(headers[name])))
     with pytest.raises(ValueError, match="not a CSV file name"):
         ingest.convert_landing_file(spark, lines, "landing/x/y.csv.part", out_root)
 
 
+def test_convert_keeps_files_apart_and_replaces_them(spark):
+    def lines(files):
+        rows = [(name, n, text) for name, texts in files.items() for n, text in enumerate(texts, 1)]
+        return spark.createDataFrame(rows, "file_name string, line_no int, line string")
+
+    out_root = run_folder(spark, "test-convert-again")
+    first = {"a/x.csv": ["p,q", "1,2", "3,4"], "a_x.csv": ["q,p", "5,6"], "a x*~%.csv": ["p,P,p", "7,8,9"], "none.csv": ["p,q"],
+             "short.csv": ["p,q", '"a ""b"", c"']}
+    report = {r.file_name: (r.status, r.rows, r.columns) for r in ingest.convert_landing_files(spark, lines(first), out_root).collect()}
+    assert report == {name: ("converted", len(texts) - 1, texts[0].count(",") + 1) for name, texts in first.items()}
+    assert sorted(r["p"] for r in _object(out_root, "a/x.csv").to_pylist()) == ["1", "3"]
+    assert _object(out_root, "a_x.csv").to_pylist() == [{"p": "6", "q": "5"}]
+    assert _object(out_root, "a x*~%.csv").to_pylist() == [{"P_2": "8", "p": "7", "p_3": "9"}]
+    assert _object(out_root, "none.csv").num_rows == 0
+    assert _object(out_root, "short.csv").to_pylist() == [{"p": 'a "b", c', "q": None}]
+
+    ingest.convert_landing_files(spark, lines({"a/x.csv": ["r", "0"], "short.csv": ["p"]}), out_root)
+    assert _object(out_root, "a/x.csv").to_pylist() == [{"r": "0"}]
+    assert _object(out_root, "short.csv").num_rows == 0
+    assert _object(out_root, "a_x.csv").to_pylist() == [{"p": "6", "q": "5"}]
+
+
 def _plain_cells(folder):
     """Every (file, line, position) -> (column, value) of .csv files, read with the csv module."""
     import pandas as pd
