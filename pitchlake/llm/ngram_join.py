@@ -12,17 +12,15 @@ percentage.  The join is exact and never lists the pairs of a group:
    all sets, a linked pair shows at least one equal block (pigeonhole).  The
    order puts rare blocks first, so passages that many documents quote are
    rarely shown.
-3. A shown block carries its lateness: how many elements come before it, less the
-   set's share of ``d``.  All that comes before the first equal block differs, so
-   two sets can link only if their latenesses there add up to no more than zero.
-   A passage that many documents quote comes late in all of them, and they are
-   never compared for its sake.
-4. Among the sets that show a block, each is compared with the first and with
+3. Among the sets that show a block, each is compared with the first and with
    the few just before it, in an order by hash.  So a group of copies becomes one
    component after a few comparisons for each member, even if many of its pairs
    are just too far apart.
-5. Sets that share a block and are still in different components are compared
+4. Sets that share a block and are still in different components are compared
    next: short sketches rule out most pairs, whole shingle sets decide the rest.
+   A shown block carries its lateness: how many elements come before it, less the
+   set's share of ``d``.  All that comes before the first equal block differs, so
+   a pair is left out where its latenesses add up to more than zero.
 """
 
 from __future__ import annotations
@@ -31,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.llm.components import connected_components
@@ -44,7 +42,7 @@ CELLS = 1 << 20
 RUN = 1 << 21
 NEIGHBOURS = 5
 LEAST_BITS = 256
-# A shown block is one number: 48 bits of hash, then its lateness plus this; the early ones, up to zero, sort first.
+# A shown block is one number: 48 bits of hash, then its lateness plus this.
 ON_TIME = (1 << 15) - 1
 
 
@@ -161,19 +159,9 @@ def _shown_blocks(words: int, percent: int, frequency):
     return run
 
 
-def _late(block):
-    """Lateness of shown blocks, in a column or an array."""
-    return (block.bitwiseAND(0xFFFF) if isinstance(block, Column) else block & 0xFFFF) - ON_TIME
-
-
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by block, early ones first, and set: each further set of a block with those to compare it with.
-
-    These are the block's first set and the few just before, where latenesses
-    allow a link; the set itself stands in for others.  Blocks that no set
-    shows early are left out.
-    """
-    blocks, sets, heads, tops = (np.zeros(0, np.int64) for _ in range(4))
+    """From rows sorted by block and set: each further set of a block with the block's first set and those just before."""
+    blocks, sets, heads = (np.zeros(0, np.int64) for _ in range(3))
     for batch in batches:
         held = len(blocks)
         blocks, sets = (np.concatenate([old, batch[c].to_numpy()]) for old, c in ((blocks, "block"), (sets, "set_id")))
@@ -181,26 +169,23 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         new[1:] = (blocks[1:] != blocks[:-1]) | (sets[1:] != sets[:-1])
         new[:held] = True
         blocks, sets = blocks[new], sets[new]
-        hashes, late = blocks >> 16, _late(blocks)
+        hashes, at = blocks >> 16, np.arange(len(blocks))
         first = np.ones(len(blocks), bool)
         first[1:] = hashes[1:] != hashes[:-1]
-        start = np.maximum.accumulate(np.where(first, np.arange(len(blocks)), 0))
-        known, heads, tops = (heads, tops), sets[start], late[start]
+        known = heads
+        heads = sets[np.maximum.accumulate(np.where(first, at, 0))]
         if held:  # the rows held back know their heads, and so do the rows of the block that they end in
-            same = hashes[held:] == hashes[held - 1]
-            for now, old in zip((heads, tops), known):
-                now[:held] = old
-                now[held:][same] = old[-1]
-        keep = (np.arange(len(blocks)) >= held) & (sets != heads) & (tops <= 0)
+            heads[:held] = known
+            heads[held:][hashes[held:] == hashes[held - 1]] = known[-1]
+        keep = (at >= held) & (sets != heads)
         if keep.any():
-            out = {"block": blocks[keep], "member": sets[keep], "head": heads[keep],
-                   "near_0": np.where(late + tops <= 0, heads, sets)[keep]}
-            for k in range(1, NEIGHBOURS + 1):
-                near = sets.copy()
-                near[k:] = np.where((hashes[k:] == hashes[:-k]) & (late[k:] + late[:-k] <= 0), sets[:-k], near[k:])
+            out = {"block": blocks[keep], "member": sets[keep], "head": heads[keep]}
+            for k in range(1, NEIGHBOURS + 1):  # the head stands in where the block has no such neighbour
+                near = heads.copy()
+                near[k:] = np.where(hashes[k:] == hashes[:-k], sets[:-k], near[k:])
                 out[f"near_{k}"] = near[keep]
             yield pa.RecordBatch.from_pydict(out)
-        blocks, sets, heads, tops = (x[-NEIGHBOURS:] for x in (blocks, sets, heads, tops))
+        blocks, sets, heads = blocks[-NEIGHBOURS:], sets[-NEIGHBOURS:], heads[-NEIGHBOURS:]
 
 
 def _sketch(own: np.ndarray) -> bytes:
@@ -273,9 +258,9 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
         rank[cell] = min(n, (1 << 24) - 1)
     frequency = spark.sparkContext.broadcast(rank)
 
-    near = [f"near_{k}" for k in range(NEIGHBOURS + 1)]
+    near = [f"near_{k}" for k in range(1, NEIGHBOURS + 1)]
     meetings = stored(docs.where("doc_id is not null").mapInArrow(_shown_blocks(words, percent, frequency), "block long, set_id long")
-                      .repartition(F.shiftright("block", 16)).sortWithinPartitions(F.shiftright("block", 15), "set_id")
+                      .repartition(F.shiftright("block", 16)).sortWithinPartitions(F.shiftright("block", 16), "set_id")
                       .mapInArrow(_meetings, ", ".join(f"{c} long" for c in ("block", "member", "head", *near))))
 
     def encoded(pairs: DataFrame, sides: tuple[str, str], column: str, encode) -> DataFrame:
@@ -294,7 +279,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
         sets = encoded(likely, ("a", "b"), "shingles", np.ndarray.tobytes)
         return stored(_with_sides(likely, sets, "n", "shingles").mapInArrow(_pairs_where(_sets_link, "shingles", percent), "a long, b long"))
 
-    links = linked(meetings.select(F.col("member").alias("a"), F.explode(F.array(*near)).alias("b")).where("a <> b").distinct())
+    links = linked(meetings.select(F.col("member").alias("a"), F.explode(F.array("head", *near)).alias("b")).where("a <> b").distinct())
     joined = stored(connected_components(links))
 
     more = linked(_apart(meetings, joined))
@@ -310,13 +295,13 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
 
 def _apart(meetings: DataFrame, joined: DataFrame) -> DataFrame:
     """Distinct pairs (a, b) of sets that may link by a block, share no component yet, and haven't been compared as neighbours."""
-    met = meetings.select(F.shiftright("block", 16).alias("block"), _late(F.col("block")).alias("late"), "member", "head")
+    met = meetings.select(F.shiftright("block", 16).alias("block"), (F.col("block").bitwiseAND(0xFFFF) - ON_TIME).alias("late"), "member", "head")
     crowded = met.groupBy("block").count().where(F.col("count") > NEIGHBOURS + 1).select("block")
     named = met.join(crowded, "block", "left_semi")
     for side in ("member", "head"):
         named = (named.join(joined.select(F.col("node").alias(side), F.col("component").alias(f"{side}_in")), side, "left")
                  .withColumn(f"{side}_in", F.coalesce(f"{side}_in", side)))
-    odd = named.where("member_in <> head_in")  # wherever they may link, all have been compared with the head
+    odd = named.where("member_in <> head_in")  # all have been compared with the head
     with_rest = (odd.select("block", F.col("late").alias("late_a"), F.col("member").alias("a"), F.col("member_in").alias("in_a"))
                  .join(named.select("block", F.col("late").alias("late_b"), F.col("member").alias("b"), F.col("member_in").alias("in_b")), "block")
                  .where("in_a <> in_b and late_a + late_b <= 0").select("a", "b"))
