@@ -1,8 +1,7 @@
 """Parsing landed CSV files held as lines.
 
 Landed files arrive as rows ``(file_name, landed_at, line_no, line)``.  The
-parse is expressed with built-in functions so it runs in the JVM inside
-whole-stage code generation:
+parse is expressed with built-in functions, so it runs in the JVM:
 
 * a trailing carriage return and a leading byte-order mark are removed;
 * a line is split on commas outside double quotes, and quoted fields lose
