@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,6 +75,27 @@ def test_scores_prefer_texts_like_the_target(spark, documents_of, prose):
     assert found[100].score is None and found[101].n_words == 0
 
 
+def test_scores_count_every_word_and_pair_apart(spark, documents_of, monkeypatch):
+    """Against counts in dictionaries, with more distinct words than any small table holds, in many blocks."""
+    monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", 1 << 20)
+    r = random.Random(2)
+    # words made up for the test
+    texts = {k: [f"w{r.randrange(400_000)}" if r.random() < 0.9 else f"c{r.randrange(20)}" for _ in range(20_000)] for k in range(30)}
+    good = range(0, 30, 3)
+    found = {x.doc_id: x for x in lm_scoring.score_documents(documents_of([(k, " ".join(t)) for k, t in texts.items()]), spark.createDataFrame([(k,) for k in good], "doc_id long")).collect()}
+    vocabulary = len({w for t in texts.values() for w in t})
+    for doc in (0, 1):
+        for name, ids in (("target_loss", good), ("background_loss", texts)):
+            others = [texts[k] for k in ids if k != doc]
+            words, pairs = Counter(w for t in others for w in t), Counter(p for t in others for p in zip(t, t[1:]))
+            total, loss = sum(words.values()), 0.0
+            for before, word in zip([None, *texts[doc]], texts[doc]):
+                alone = (1 - lm_scoring.EVEN_WEIGHT) * words[word] / total + lm_scoring.EVEN_WEIGHT / vocabulary
+                weight = lm_scoring.PAIR_WEIGHT if words[before] else 0
+                loss -= math.log((weight * pairs[before, word] / words[before] if weight else 0) + (1 - weight) * alone)
+            assert found[doc][name] == pytest.approx(loss / len(texts[doc]), rel=1e-9)
+
+
 def test_licences_by_canonical_text(documents_of):
     known = [("A", "You may use this licence.\nNo warranty, 'as is'."), ("B", "Released under B")]
     rows = [(1, "Copyright (c) 2020 Somebody\n\nYOU MAY USE THIS LICENSE -- no warranty as is"), (2, "Some text.\nReleased under \"B\".\nMore."), (3, None), (4, "released under b or c")]
