@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from pitchlake.llm import fingerprints, language_id, licences, lm_scoring
+from pitchlake.llm import fingerprints, language_id, licence_texts, licences, lm_scoring
 from pitchlake.llm.chat import render_conversations
 from pitchlake.llm.html_extraction import extract_pages, main_text
 
@@ -103,6 +103,18 @@ def test_licences_by_canonical_text(documents_of):
     assert found == {1: ("A", ["A"]), 2: (None, ["B"]), 3: (None, []), 4: (None, [])}
 
 
+def test_full_licences_and_their_paragraphs(documents_of):
+    full = {spdx: licence_texts._read(spdx) for spdx in (*licence_texts.FULL_TEXTS, "BSD-2-Clause")}
+    full["BSD-3-Clause"] = full["BSD-2-Clause"].replace("THIS SOFTWARE IS PROVIDED", f"3. {licence_texts.NO_ENDORSEMENT}\n\nTHIS SOFTWARE IS PROVIDED")
+    names = sorted(full)
+    rows = [(k, full[name]) for k, name in enumerate(names)] + [(100 + k, f"Our tool.\n\n{full[name]}\n\nEnjoy.") for k, name in enumerate(names)]
+    rows.append((200, "Our tool.\n\n" + licence_texts.MIT_GRANT.replace("\n", "\n\n").replace(" to ", "\nto ") + "\n\nEnjoy."))
+    found = {x.doc_id: x for x in licences.find_licences(documents_of(rows)).collect()}
+    assert [found[k].whole_text for k in range(len(names))] == names
+    assert {name: found[100 + k].notices for k, name in enumerate(names) if name != "BSD-2-Clause"} == {name: [name] for name in names if name != "BSD-2-Clause"}
+    assert (found[200].whole_text, found[200].notices) == (None, ["MIT"])
+
+
 def test_snapshots_collapse_into_the_longest_chat(spark):
     turns = [(1, 1, "user", "hi"), (2, 1, "user", "hi"), (2, 2, "assistant", "yes"), (3, 1, "user", "hi"), (3, 2, "assistant", "yes"), (3, 2, "assistant", "yes"),
              (4, 1, "user", "hi"), (4, 2, "assistant", "no <|im_end|>"), (5, None, None, None)]
