@@ -22,25 +22,45 @@ from pitchlake.session import run_folder
 LEAST_SCORE = 0.3
 
 
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row, as doc_ids may repeat or be null.
+
+    Written down, since a second reading of ``docs`` could number them otherwise.
+    """
+    path = run_folder(spark, "numbered-documents")
+    docs.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("doc_id", F.col("row"))
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(keys_for_join(stored(dropped.select("doc_id").distinct())), "doc_id", "left_anti").select(docs.columns)
+    """Numbered ``docs`` without the rows that ``dropped`` has as doc_ids, and without the numbers."""
+    rows = stored(dropped.select(F.col("doc_id").alias("row")))
+    return docs.join(keys_for_join(rows), "row", "left_anti").drop("row")
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language that their labels teach; those without letters or a clear language go."""
     network = language_id.train(docs.where(~language_id.held_out(F.col("doc_id"))))
-    found = language_id.identify_languages(docs, network)
+    docs = _numbered(spark, docs)
+    found = language_id.identify_languages(_by_row(docs), network)
     return _without(docs, found.where((F.col("lang_pred") == language_id.UNKNOWN) | (F.col("score") < LEAST_SCORE)))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each text."""
-    return _without(docs, exact_dedup.exact_duplicates(docs, exact_dedup.arrival_halves(docs)).where("not kept"))
+    """One row of each text."""
+    docs = _numbered(spark, docs)
+    rows = _by_row(docs)
+    return _without(docs, exact_dedup.exact_duplicates(rows, exact_dedup.arrival_halves(rows)).where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return _without(docs, ngram_join.near_duplicates(docs).where("doc_id <> component_id"))
+    """One row of each group of near duplicates."""
+    docs = _numbered(spark, docs)
+    return _without(docs, ngram_join.near_duplicates(_by_row(docs)).where("doc_id <> component_id"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
