@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -44,21 +45,31 @@ ATTRIBUTES = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden)(?:\s*=\s*
 # A comment, a declaration, or a tag with quoted attributes.
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)""", re.S)
 
+# The end of attributes whose last value has no quotes: a slash there belongs to the value.
+BARE_VALUE = re.compile(r"""=\s*[^\s"']+\Z""")
+# Why text is outside: a name on a wrapper may be wrong about an article inside it, an element or a hidden one isn't.
+BY_NAME, FOR_SURE = 1, 2
+
 LONG = 70
 STOP_LOW, STOP_HIGH, LINKS_HIGH = 0.1, 0.2, 0.5
 
 
 class _Page:
-    """Blocks of one page, gathered tag by tag: [text pieces, characters in links, inside an article]."""
+    """Blocks of one page, gathered tag by tag: [text pieces, characters in links, article].
+
+    The article is 0 for none, 1 for one in plain sight, and a number of its own
+    from 2 for each inside a wrapper that is named like surroundings.
+    """
 
     def __init__(self) -> None:
         self.blocks: list[list] = []
-        self.stack: list[tuple[str, bool, bool]] = []
+        self.stack: list[tuple[str, int, int]] = []
+        self.wrapped = 1
         self.links = 0
         self.fresh = True
 
     def text(self, piece: str) -> None:
-        outside, article = self.stack[-1][1:] if self.stack else (False, False)
+        outside, article = self.stack[-1][1:] if self.stack else (0, 0)
         if outside or not piece:
             return
         if self.fresh:
@@ -82,17 +93,30 @@ class _Page:
         self.fresh = self.fresh or name not in INLINE
         if name in VOID or name in ("p", "li", "td", "th", "tr", "dt", "dd", "option") and not attributes:
             return
-        outside, article = self.stack[-1][1:] if self.stack else (False, False)
-        outside = outside or name in SURROUNDINGS or not article and (name == "header" or "banner" in attributes) or name not in ("html", "body", *ARTICLE) and self._surrounds(name, attributes)
-        self.stack.append((name, outside, article or name in ARTICLE))
+        outside, article = self.stack[-1][1:] if self.stack else (0, 0)
+        if outside == BY_NAME and name in ARTICLE and not any(x[0] == "article" for x in self.stack):
+            outside = 0
+            if name == "article":
+                self.wrapped += 1
+            article = self.wrapped if name == "article" else 1
+        elif name in SURROUNDINGS or not article and name == "header":
+            outside = FOR_SURE
+        elif not article and "banner" in attributes:
+            outside = max(outside, BY_NAME)
+        elif name not in ("html", "body", *ARTICLE):
+            outside = max(outside, self._surrounds(name, attributes))
+        self.stack.append((name, outside, article or int(name in ARTICLE)))
 
     @staticmethod
-    def _surrounds(name: str, attributes: str) -> bool:
+    def _surrounds(name: str, attributes: str) -> int:
+        found = 0
         for key, value in ATTRIBUTES.findall(attributes):
             key = key.lower()
-            if key == "hidden" or key == "aria-hidden" and "true" in value.lower() or value and key in ("class", "id", "role") and NAMED.search(value):
-                return True
-        return False
+            if key == "hidden" or key == "aria-hidden" and "true" in value.lower():
+                return FOR_SURE
+            if value and key in ("class", "id", "role") and NAMED.search(value):
+                found = BY_NAME
+        return found
 
     def close(self, name: str) -> None:
         if name == "a":
@@ -118,6 +142,8 @@ def page_blocks(source: str) -> list[tuple[str, float, bool]]:
             continue
         if found[1]:
             page.close(name)
+        elif name in ("svg", "math") and found[3].endswith("/") and not BARE_VALUE.search(found[3]):
+            continue  # closed by its own tag
         elif name in HIDDEN:
             end = re.compile(rf"</{re.escape(name)}(?=[\s/>]|\Z)[^>]*(?:>|\Z)", re.I).search(source, at)
             at = end.end() if end else len(source)
@@ -130,7 +156,12 @@ def page_blocks(source: str) -> list[tuple[str, float, bool]]:
         text = " ".join(html.unescape(raw).split())
         if text:
             blocks.append((text, linked / len(raw), article))
-    return blocks
+    # a wrapped article is the page's if it is longer than all the rest, else a teaser or a comment
+    size = Counter()
+    for text, _, article in blocks:
+        size[article] += len(text)
+    own = {k for k, n in size.items() if k == 1 or k > 1 and 2 * n > size.total()}
+    return [(text, links, article in own) for text, links, article in blocks if article in own or not article]
 
 
 def judge(text: str, links: float) -> bool | None:

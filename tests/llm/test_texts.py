@@ -25,6 +25,17 @@ def test_page_text_is_the_article():
     assert main_text(f"<div><a href=/a>One</a> <a href=/b>Two</a></div><p>{body}</p><p>Short.</p>") == f"{body}\n\nShort."
 
 
+def test_drawings_and_wrappers_hide_no_article():
+    body = "The quick fox is in the garden and it was not with the dog that you have seen by the river."
+    for tag in ("<svg/>", '<svg width="1" />', "<math/>", "<svg width=1><text>no</text></svg>"):
+        assert main_text(f"<p>{body}</p>{tag}<p>{body}</p>") == f"{body}\n\n{body}"
+    teaser = '<div class="related"><article><p>Read on.</p></article></div>'
+    for inner in ("article", "main"):
+        assert main_text(f'<div class="layout sidebar-right"><{inner}><p>{body}</p></{inner}><div class="sidebar">{body}</div></div>{teaser}') == body
+    assert main_text(f"<article><p>{body}</p></article>{teaser}") == body
+    assert main_text(f"<div hidden><article><p>{body}</p></article></div>") == ""
+
+
 @pytest.mark.parametrize("html", [None, "", " ", "<", "<p", "<!--", "<script>x", "</p></div>", "<a href='", "&#xD800;"])
 def test_odd_pages_do_not_fail(html):
     assert isinstance(main_text(html), str)
