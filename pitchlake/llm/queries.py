@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlake.llm import chat, exact_dedup, fingerprints, html_extraction, language_id, licences, lm_scoring, mixing, ngram_join, packing
+from pitchlake.llm import (chat, exact_dedup, filter_audit, fingerprints, html_extraction, language_id, licences, lm_scoring, mixing,
+                           ngram_join, packing, quality_rules)
 from pitchlake.llm.tables import documents, table
 
 
@@ -64,3 +65,13 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the document that stays of all those with its text."""
     docs = documents(spark, folder)
     return exact_dedup.exact_duplicates(docs, exact_dedup.arrival_halves(docs))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each language in every order."""
+    return filter_audit.audit_filters(filter_audit.document_failures(documents(spark, folder), table(spark, folder, "labels")))
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its rule statistics and whether it is kept."""
+    return quality_rules.judge_documents(documents(spark, folder), table(spark, folder, "labels"))

@@ -21,6 +21,7 @@ SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20]] = True
 CODE = np.arange(1, 257, dtype=np.uint64)
 CODE[ord("A"):ord("Z") + 1] += np.uint64(32)
+AS_WRITTEN = np.arange(1, 257, dtype=np.uint64)
 
 BASE = 0x9E3779B97F4A7C15
 PIECE = 1 << 20
@@ -94,8 +95,8 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the lower-cased bytes of every span; spans are in order and apart."""
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, code: np.ndarray = CODE) -> np.ndarray:
+    """A 64-bit hash of the bytes of every span, lower-cased unless ``code`` is AS_WRITTEN; spans are in order and apart."""
     out = np.empty(len(starts), np.uint64)
     at = 0
     while at < len(starts):
@@ -104,7 +105,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         piece = data[low:ends[to - 1]]
         power, inverse = _tables(len(piece) + 1)
         total = np.zeros(len(piece) + 1, np.uint64)
-        np.cumsum(CODE[piece] * power[:len(piece)], out=total[1:])
+        np.cumsum(code[piece] * power[:len(piece)], out=total[1:])
         s, e = starts[at:to] - low, ends[at:to] - low
         out[at:to] = (total[e] - total[s]) * inverse[s]
         at = to
