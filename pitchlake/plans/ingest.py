@@ -21,7 +21,7 @@ from pitchlake import schema as S
 from pitchlake.plans.jobs import LakeConfig, season_job
 from pitchlake.operators.joins import broadcast_if_small
 from pitchlake.operators.partitioning import spread_over_cores
-from pitchlake.sources import lake, landing
+from pitchlake.sources import csv_files, lake, landing
 
 LANDING_OBJECT = "landing_ingest"
 
@@ -34,14 +34,31 @@ def ingest_landing(spark: SparkSession, lines: DataFrame, cfg: LakeConfig, name:
     reason) and ``quarantine/<name>_files`` (refused files).  A rerun replaces
     all three objects.
     """
-    # Parsed once, then split into the accepted and quarantined outputs.
-    typed = landing.typed_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    _publish_typed(landing.typed_lines(lines), cfg, name)
+    lake.publish(landing.rejected_files(lines), cfg.root, cfg.quarantine_zone, f"{name}_files")
+    return lake.read_object(spark, cfg.root, cfg.raw_zone, name)
+
+
+def _publish_typed(typed: DataFrame, cfg: LakeConfig, name: str) -> None:
+    """Parse once, then split into the accepted and quarantined outputs."""
+    typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         lake.publish(landing.accepted_rows(typed), cfg.root, cfg.raw_zone, name)
         lake.publish(landing.quarantined_lines(typed), cfg.root, cfg.quarantine_zone, f"{name}_lines")
     finally:
         typed.unpersist()
-    lake.publish(landing.rejected_files(lines), cfg.root, cfg.quarantine_zone, f"{name}_files")
+
+
+def ingest_csv_files(spark: SparkSession, path: str, cfg: LakeConfig, name: str = "csv_files") -> DataFrame:
+    """Ingest a folder of CSV match files, each with a header layout of its own; returns the accepted rows.
+
+    Besides what the landing ingest refuses, a line is quarantined for a date or a
+    price that can't be read.  Files of another name are skipped, and a single
+    file named by ``path`` has to be a ``*.csv`` file.  A rerun replaces the objects
+    ``raw/<name>`` and ``quarantine/<name>_lines``.
+    """
+    lines, first_lines = csv_files.read_lines(spark, path)
+    _publish_typed(landing.typed_lines(lines, first_lines, must_fit=(T.IntegerType, T.DoubleType, T.DateType)), cfg, name)
     return lake.read_object(spark, cfg.root, cfg.raw_zone, name)
 
 

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from pitchlake import schema as S
 from pitchlake.functions.columns import season_year
-from pitchlake.operators import cleaning, current, estimates, models, odds, quality, ratings, results, seasons
+from pitchlake.operators import cleaning, curation, current, estimates, models, odds, quality, ratings, results, season_log, seasons
 from pitchlake.plans import incremental, ingest, jobs, reports
 from pitchlake.session import run_folder
-from pitchlake.sources import lake, landing, tables
+from pitchlake.sources import lake, landing, tables, team_index
 
 
 def _season_table_job(spark: SparkSession, folder: str, perspective: str) -> DataFrame:
@@ -513,3 +513,35 @@ def discipline_per_match(spark: SparkSession, folder: str) -> DataFrame:
     """Fouls and cards per recorded match per team and season label, repeats counted."""
     sides = seasons.team_side_rows(tables.match_records(spark, folder), keep=(S.SEASON,))
     return reports.discipline_per_match(sides)
+
+
+# The clean match table --------------------------------------------------------------------
+
+def curated_match_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean match table, written to the transformed zone; rows without two teams go to quarantine."""
+    root, records = run_folder(spark, "curated"), tables.match_records(spark, folder)
+    lake.publish(records.where(~curation.has_both_teams()), root, "quarantine", "matches_without_teams")
+    lake.publish(curation.curated_matches(records), root, "transformed", "curated_matches")
+    return lake.read_object(spark, root, "transformed", "curated_matches")
+
+
+def league_fixture_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Fixtures of every league season that have no result or more than one."""
+    return curation.fixture_gaps(curation.curated_matches(tables.match_records(spark, folder)), tables.competitions(spark, folder))
+
+
+def season_table_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """What every monthly refresh changed in the season table."""
+    return season_log.season_table_changes(tables.match_records(spark, folder))
+
+
+def dashboard_totals_by_level(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcomes, goals, shooting and discipline per team and season, per team, per season and overall."""
+    return reports.totals_by_level(season_table(spark, folder))
+
+
+def team_match_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """All match rows of the two busiest teams, found in a table stored by team."""
+    path, records = run_folder(spark, "by-team"), tables.match_records(spark, folder)
+    team_index.store_by_team(records, path)
+    return team_index.matches_of_teams(spark, path, team_index.busiest_teams(records, 2)).select(*S.RECORD_COLUMNS)

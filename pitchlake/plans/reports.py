@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -25,22 +25,48 @@ def outcome_overview(stats: DataFrame, by: Sequence[str] = ("Team",)) -> DataFra
     )
 
 
-def shooting(stats: DataFrame, by: Sequence[str] = ("Team",)) -> DataFrame:
-    """Goals, shots and shots on target with shooting accuracy and goal conversion."""
+def _ratios() -> tuple[Column, Column]:
+    """Shooting accuracy and goal conversion, from sums over the rows where both operands were recorded."""
     shots, on_target, goals = F.col("TotalTeamShot"), F.col("TotalShotOnTarget"), F.col("TotalGoals")
     acc_rows = shots.isNotNull() & on_target.isNotNull()
     conv_rows = shots.isNotNull() & goals.isNotNull()
+    return (F.try_divide(F.sum(F.when(acc_rows, on_target)).cast("double"),
+                         F.sum(F.when(acc_rows, shots)).cast("double")).alias("accuracy"),
+            F.try_divide(F.sum(F.when(conv_rows, goals)).cast("double"),
+                         F.sum(F.when(conv_rows, shots)).cast("double")).alias("conversion"))
+
+
+def shooting(stats: DataFrame, by: Sequence[str] = ("Team",)) -> DataFrame:
+    """Goals, shots and shots on target with shooting accuracy and goal conversion."""
     return stats.groupBy(*by).agg(
-        F.sum(goals).alias("goals"),
-        F.sum(shots).alias("shots"),
-        F.sum(on_target).alias("shots_on_target"),
-        F.try_divide(F.sum(F.when(acc_rows, on_target)).cast("double"),
-                     F.sum(F.when(acc_rows, shots)).cast("double")).alias("accuracy"),
-        F.try_divide(F.sum(F.when(conv_rows, goals)).cast("double"),
-                     F.sum(F.when(conv_rows, shots)).cast("double")).alias("conversion"),
+        F.sum("TotalGoals").alias("goals"),
+        F.sum("TotalTeamShot").alias("shots"),
+        F.sum("TotalShotOnTarget").alias("shots_on_target"),
+        *_ratios(),
     )
 
 
+# The level of a row by whether its Season and its Team are summed up (1) or not (0).
+LEVELS = {0b00: "team_season", 0b10: "team", 0b01: "season", 0b11: "all"}
+
+
+def totals_by_level(stats: DataFrame) -> DataFrame:
+    """All dashboard totals per team and season, per team, per season and overall, in one pass.
+
+    ``level`` tells a summed-up NULL from a NULL team, which is a team of its own.
+    """
+    season, team = F.col("Season"), F.col("Team")
+    level = F.element_at(F.create_map(*[F.lit(x) for pair in LEVELS.items() for x in pair]), F.grouping_id().cast("int"))
+    accuracy, conversion = _ratios()
+    totals = {"matches": "TotalMatch", "wins": "TotalWins", "losses": "TotalLosses", "draws": "TotalDraw", "goals": "TotalGoals",
+              "shots": "TotalTeamShot", "shots_on_target": "TotalShotOnTarget"}
+    cards = {"fouls": "TotalFouls", "yellow_cards": "TotalYellowCard", "red_cards": "TotalRedCard"}
+    grouped = stats.groupingSets([[season, team], [team], [season], []], season, team)
+    return grouped.agg(level.alias("level"), *[F.sum(c).alias(name) for name, c in totals.items()], accuracy, conversion,
+                       *[F.sum(c).alias(name) for name, c in cards.items()]).select(
+        "level", "Season", "Team", *totals, "accuracy", "conversion", *cards)
+
+
 def discipline(stats: DataFrame) -> DataFrame:
     """Fouls, yellow cards and red cards per team and season; NULL stays NULL."""
     return stats.select(

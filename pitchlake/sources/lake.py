@@ -5,13 +5,16 @@ zone (``raw``, ``transformed``, ...).  A published object is the Parquet
 directory ``<root>/<zone>/<name>.parquet`` written by the executors in
 parallel; nothing passes through the driver.
 
-Catalog tables are external (they name a location), so dropping or
-replacing a table definition never removes data the caller did not ask to
-replace.
+Every load of a warehouse table is a table of its own in a new folder.  The
+name that readers use is a view over one of them, and pointing the view at the
+new one is the last step of a load.  So readers see one whole load at any time,
+a load that fails changes nothing, and a read that began earlier still finds its
+files.  Earlier loads (``<name>_load_...``) stay until someone drops them.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,32 +92,36 @@ def read_source(spark: SparkSession, table: str | None = None, fmt: str | None =
     return reader.load(path) if path else reader.load()
 
 
-def replace_partitioned_table(df: DataFrame, name: str, location: str,
-                              partition_by: Sequence[str] = (S.DATE,)) -> None:
-    """Create or replace table ``name`` at ``location``, partitioned by ``partition_by``.
+def replace_table(df: DataFrame, name: str, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Make ``df`` the whole content of warehouse table ``name``, rows and schema; returns the table.
 
-    All earlier rows and partitions are replaced.  The rebalance hint lets
-    adaptive execution split a hot partition value over several tasks and
-    merge small ones, so one date holding many rows does not make one task
-    write them all.
+    The rows are written to a new folder below ``location`` first.  Only when they
+    are complete does the name change over to them, in one step of the catalog.
+    ``name`` must be free or come from an earlier load.
     """
     spark = df.sparkSession
     ensure_database(spark, name)
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-    (df.hint("rebalance", *partition_by)
-       .write.mode("overwrite")
-       .option("partitionOverwriteMode", "static")  # whatever the session prefers
-       .partitionBy(*partition_by)
-       .option("path", location)
-       .saveAsTable(name))
+    load = f"load_{uuid.uuid4().hex[:12]}"
+    df.write.partitionBy(*partition_by).option("path", f"{location.rstrip('/')}/{load}").saveAsTable(f"{name}_{load}")
+    columns = ", ".join(f"`{c}`" for c in df.columns)
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS SELECT {columns} FROM {_quote(f'{name}_{load}')}")
+    return spark.table(name)
+
+
+def replace_partitioned_table(df: DataFrame, name: str, location: str,
+                              partition_by: Sequence[str] = (S.DATE,)) -> None:
+    """``replace_table`` with a folder for each value of ``partition_by``.
+
+    The rebalance hint lets adaptive execution split a hot partition value over
+    several tasks and merge small ones, so one date holding many rows does not
+    make one task write them all.
+    """
+    replace_table(df.hint("rebalance", *partition_by), name, location, partition_by)
 
 
 def truncate_and_load(spark: SparkSession, source_path: str, name: str, location: str) -> DataFrame:
     """Load a Parquet object into table ``name``, replacing all earlier rows and the schema."""
-    ensure_database(spark, name)
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-    spark.read.parquet(source_path).write.mode("overwrite").option("path", location).saveAsTable(name)
-    return scan_table(spark, name)
+    return replace_table(spark.read.parquet(source_path), name, location)
 
 
 def partition_counts(spark: SparkSession, name: str, column: str = S.DATE) -> DataFrame:
@@ -184,7 +191,6 @@ def publish_split(df: DataFrame, root: str, zone: str, by: str, manifest: str =
     the ``by`` column.  Returns the object names.
     """
     import posixpath
-    import uuid
     from urllib.parse import unquote
 
     import pyarrow.fs as pafs

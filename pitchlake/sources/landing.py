@@ -100,15 +100,13 @@ ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 DAY_FIRST_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 
 
-def _as_count(cell: Column) -> tuple[Column, Column]:
-    """(int value, is_bad) for a count cell: '3' and '3.0' are 3; '3.7', 'abc' or what no int holds are bad.
+def _as_count(cell: Column) -> Column:
+    """Int value of a count cell: '3' and '3.0' are 3; '3.7', 'abc' or what no int holds are NULL.
 
     The text is checked with a pattern before the cast, so malformed cells
     never take the cast's slow failure path.
     """
-    ok = cell.rlike(WHOLE_NUMBER)
-    value = F.when(ok, F.regexp_replace(cell, r"\.0+\s*$", "").cast("bigint")).try_cast("int")
-    return value, cell.isNotNull() & value.isNull()
+    return F.when(cell.rlike(WHOLE_NUMBER), F.regexp_replace(cell, r"\.0+\s*$", "").cast("bigint")).try_cast("int")
 
 
 def _as_date(cell: Column) -> Column:
@@ -124,51 +122,58 @@ def _position_column(name: str) -> str:
     return f"pos_{name}"
 
 
-def typed_lines(lines: DataFrame) -> DataFrame:
+def _typed(cell: Column, dtype: T.DataType) -> Column:
+    if isinstance(dtype, T.IntegerType):
+        return _as_count(cell)
+    if isinstance(dtype, T.DateType):
+        return _as_date(cell)
+    return cell.try_cast("double") if isinstance(dtype, T.DoubleType) else cell
+
+
+def typed_lines(lines: DataFrame, first_lines: DataFrame | None = None,
+                must_fit: Sequence[type[T.DataType]] = (T.IntegerType,)) -> DataFrame:
     """Typed match columns of every data line of ``.csv`` files, with a quarantine reason.
 
     Each target column's field position is resolved once per file on its
     header row, so typing a line is a constant-time array lookup per cell.
     ``reason`` is NULL for an accepted line, ``field_count`` for a line whose
     number of fields differs from the header, and ``bad_count:<columns>`` for
-    a count cell that is fractional or not a number.
+    a count cell that is fractional or not a number.  With more types in
+    ``must_fit``, other cells that their column can't hold have the reason
+    ``bad_value:<columns>``; else they are NULL.  ``first_lines`` (rows of ``lines``
+    with line_no 1) saves a search for the headers.
     """
-    targets = [name for name, _ in S.MATCH_FIELDS] + list(S.EXTRA_TEXT_COLUMNS)
+    fields = [*S.MATCH_FIELDS, *((name, T.StringType()) for name in S.EXTRA_TEXT_COLUMNS)]
     csv_lines = lines.where(is_csv_name())
-    head = headers(csv_lines).select(
+    head = headers((lines if first_lines is None else first_lines).where(is_csv_name())).select(
         "file_name", F.size("renamed").alias("width"),
-        *[F.array_position("renamed", F.lit(n)).cast("int").alias(_position_column(n)) for n in targets])
+        *[F.array_position("renamed", F.lit(n)).cast("int").alias(_position_column(n)) for n, _ in fields])
     body = spread_over_cores(csv_lines.where(F.col("line_no") > 1))
     body = clean_text(body).where(F.col("text") != "")
     body = body.select("file_name", "line_no", "line", split_fields(F.col("text")).alias("fields"))
     csv = body.join(broadcast_if_small(head), "file_name")
     width_ok = F.size("fields") == F.col("width")
 
+    # Cells are taken out in one step and typed in the next, which keeps each small enough for generated code.
     def cell(name: str) -> Column:
         pos = F.col(_position_column(name))
-        return null_token(F.when(width_ok & (pos > 0), F.element_at(F.col("fields"), pos)))
-
-    typed, bad = {}, []
-    for name, dtype in S.MATCH_FIELDS:
-        c = cell(name)
-        if isinstance(dtype, T.IntegerType):
-            value, is_bad = _as_count(c)
-            bad.append(F.when(is_bad, F.lit(name)))
-        elif isinstance(dtype, T.DoubleType):
-            value = c.try_cast("double")
-        elif isinstance(dtype, T.DateType):
-            value = _as_date(c)
-        else:
-            value = c
-        typed[name] = value
-    for name in S.EXTRA_TEXT_COLUMNS:
-        typed[name] = cell(name)
-    # concat_ws skips NULLs, so this lists just the bad count columns.
-    bad_counts = F.concat_ws(",", *bad)
-    reason = (F.when(~width_ok, F.lit("field_count"))
-               .when(bad_counts != "", F.concat(F.lit("bad_count:"), bad_counts)))
-    return csv.select("file_name", "line_no", "line", *[v.alias(k) for k, v in typed.items()],
-                      reason.alias("reason"))
+        return null_token(F.when(F.col("whole") & (pos > 0), F.element_at(F.col("fields"), pos)))
+
+    positions = [_position_column(n) for n, _ in fields]
+    cells = csv.select("file_name", "line_no", "line", "fields", width_ok.alias("whole"), *positions).select(
+        "file_name", "line_no", "line", "whole", *[cell(n).alias(f"cell_{n}") for n, _ in fields])
+    typed = cells.select("file_name", "line_no", "line", "whole", *[_typed(F.col(f"cell_{n}"), t).alias(n) for n, t in fields],
+                         *[F.col(f"cell_{n}").isNotNull().alias(f"cell_{n}") for n, t in fields if isinstance(t, tuple(must_fit))])
+
+    def unfit(counts: bool) -> Column:
+        """The names of columns whose cell has a text but no value; concat_ws skips NULLs."""
+        return F.concat_ws(",", *[F.when(F.col(f"cell_{n}") & F.col(n).isNull(), F.lit(n)) for n, t in fields
+                                  if isinstance(t, tuple(must_fit)) and isinstance(t, T.IntegerType) == counts])
+
+    reason = (F.when(~F.col("whole"), F.lit("field_count"))
+               .when(unfit(True) != "", F.concat(F.lit("bad_count:"), unfit(True)))
+               .when(unfit(False) != "", F.concat(F.lit("bad_value:"), unfit(False))))
+    return typed.select("file_name", "line_no", "line", *[n for n, _ in fields], reason.alias("reason"))
 
 
 def accepted_rows(typed: DataFrame) -> DataFrame:

@@ -77,8 +77,8 @@ def test_partitioned_replace_leaves_nothing_stale(spark):
     lake.replace_partitioned_table(smaller, "test.by_date", location)
     counts = [tuple(r) for r in lake.partition_counts(spark, "test.by_date").collect()]
     assert counts == [(dt.date(2020, 3, 1), 1)]
-    folders = sorted(p for p in os.listdir(location) if p.startswith("Date="))
-    assert folders == ["Date=2020-03-01"]
+    files = [f.split("/")[-2] for f in spark.table("test.by_date").inputFiles()]
+    assert set(files) == {"Date=2020-03-01"}
     assert_same_rows(rows_of(lake.scan_table(spark, "test.by_date")), rows_of(smaller))
 
 
@@ -107,6 +107,25 @@ def test_truncate_and_load_replaces_rows_and_schema(spark):
     assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in narrow.collect())
 
 
+def test_failed_load_leaves_the_table_as_it_was(spark):
+    location = run_folder(spark, "test-safe") + "/table"
+    df = records(spark, ODD_ROWS)
+    lake.replace_table(df.where(F.col(S.DIVISION) == "C1"), "test.safe", location)
+    before = spark.table("test.safe")
+    broken = df.repartitionByRange(5, S.DATE).withColumn(S.TIME, F.when(F.col(S.DATE) > "2020-04-01", F.raise_error(F.lit("disk full"))))
+    with pytest.raises(Exception, match="disk full"):
+        lake.replace_table(broken, "test.safe", location)
+    assert_same_rows(rows_of(spark.table("test.safe")), rows_of(df.where(F.col(S.DIVISION) == "C1")))
+    out = lake.replace_table(spark.table("test.safe").unionByName(df), "test.safe", location)  # from the table itself
+    assert out.count() == 7 and before.count() == 2
+
+
+def test_partition_values_keep_their_type(spark):
+    df = spark.createDataFrame([("007", 1, None), ("8", 2, "x")], "code string, n long, note string")
+    out = lake.replace_table(df, "test.codes", run_folder(spark, "test-codes"), ["code"])
+    assert out.dtypes == df.dtypes and sorted(map(tuple, out.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
 def test_csv_round_trip_is_exact(spark):
     path = run_folder(spark, "test-csv") + "/m.csv"
     df = records(spark, ODD_ROWS)
