@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pitchlake import schema as S
 from pitchlake.functions.columns import season_year
-from pitchlake.operators import cleaning, curation, current, estimates, models, odds, quality, ratings, results, season_log, seasons
+from pitchlake.operators import cleaning, curation, current, estimates, forecasts, models, odds, quality, ratings, results, season_log, seasons
 from pitchlake.plans import incremental, ingest, jobs, reports
 from pitchlake.session import run_folder
 from pitchlake.sources import lake, landing, tables, team_index
@@ -545,3 +545,22 @@ def team_match_lookup(spark: SparkSession, folder: str) -> DataFrame:
     path, records = run_folder(spark, "by-team"), tables.match_records(spark, folder)
     team_index.store_by_team(records, path)
     return team_index.matches_of_teams(spark, path, team_index.busiest_teams(records, 2)).select(*S.RECORD_COLUMNS)
+
+
+# Forecasts --------------------------------------------------------------------------------
+
+def _league_fixtures(spark: SparkSession, folder: str, columns: tuple[str, ...] = ()) -> DataFrame:
+    """Current league matches, played or not."""
+    wanted = [*S.MATCH_KEY, S.SEASON, S.HOME_GOALS, S.AWAY_GOALS, *columns]
+    return current.league_only(current.current_matches(tables.match_records(spark, folder), wanted).select(*wanted),
+                               tables.competitions(spark, folder))
+
+
+def title_race_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected points and title chance of every team at the turn of the year, for each league season."""
+    return forecasts.title_race(_league_fixtures(spark, folder))
+
+
+def outcome_forecast_from_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome probabilities of the matches of the latest two season years, from the teams' earlier matches."""
+    return forecasts.outcome_forecast(_league_fixtures(spark, folder, ("HomeTeamShotsOnTarget", "AwayTeamShotsOnTarget")))
