@@ -12,15 +12,16 @@ percentage.  The join is exact and never lists the pairs of a group:
    all sets, a linked pair shows at least one equal block (pigeonhole).  The
    order puts rare blocks first, so passages that many documents quote are
    rarely shown.
-3. Among the sets that show a block, each is compared with the first and with
-   the few just before it, in an order by hash.  So a group of copies becomes one
-   component after a few comparisons for each member, even if many of its pairs
-   are just too far apart.
-4. Sets that share a block and are still in different components are compared
-   next: short sketches rule out most pairs, whole shingle sets decide the rest.
    A shown block carries its lateness: how many elements come before it, less the
    set's share of ``d``.  All that comes before the first equal block differs, so
-   a pair is left out where its latenesses add up to more than zero.
+   two sets can't link where their latenesses add up to more than zero.
+3. Among the sets that show a block, each is compared with the earliest one, which
+   has the least of its own, and with the few just before it.  So a group of copies
+   becomes one component after a few comparisons for each member, even if many of
+   its pairs are just too far apart.
+4. Components that share a block and may still link are compared next.  The sets
+   of the smaller one visit the larger one, whose sketches a task holds; only pairs
+   that the sketches allow come out, and their whole shingle sets decide.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.llm.components import connected_components
@@ -42,6 +43,8 @@ CELLS = 1 << 20
 RUN = 1 << 21
 NEIGHBOURS = 5
 LEAST_BITS = 256
+HELD_BYTES = 16 << 20
+GUESTS = 100_000
 # A shown block is one number: 48 bits of hash, then its lateness plus this.
 ON_TIME = (1 << 15) - 1
 
@@ -67,8 +70,8 @@ def _blocks(sets: np.ndarray, at: np.ndarray, rows: np.ndarray, band: np.ndarray
     first = ends - n
     take = np.arange(ends[-1] if len(ends) else 0) + np.repeat(at[rows] - first, n)
     own = sets[take]
-    # a band of 2**b to 2**(b+1) elements has 2**(b+2) blocks: the leading bits choose the block
-    block = own >> np.repeat(62 - band, n).astype(np.uint64)
+    # a band of 2**b to 2**(b+1) elements has 2**(b+6) blocks: the leading bits choose the block
+    block = own >> np.repeat(58 - band, n).astype(np.uint64)
     new = np.ones(len(own), bool)
     new[1:] = block[1:] != block[:-1]
     new[first] = True
@@ -229,6 +232,56 @@ def _pairs_where(test, column: str, percent: int):
     return run
 
 
+class _Hosts:
+    """Sketches of sets that visitors are compared with, as one matrix for each length and number of bits compared."""
+
+    def __init__(self) -> None:
+        self.added: dict[int, list[tuple[int, int, np.ndarray]]] = {}
+        self.made: dict[tuple[int, int], tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+
+    def add(self, set_id: int, n: int, sketch: np.ndarray) -> None:
+        self.added.setdefault(len(sketch), []).append((set_id, n, sketch))
+
+    def _matrix(self, length: int, folded: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        if (length, folded) not in self.made:
+            ids, n, sketches = zip(*self.added[length])
+            matrix = np.bitwise_xor.reduce(np.stack(sketches).reshape(len(ids), -1, folded), axis=1)
+            self.made[length, folded] = np.array(ids, np.int64), np.array(n, np.int64), matrix
+        return self.made[length, folded]
+
+    def like(self, n: int, sketch: np.ndarray, percent: int) -> np.ndarray:
+        """Sets that may link with one of ``n`` elements; a longer sketch folds onto a shorter one."""
+        found = []
+        for length in self.added:
+            folded = min(length, len(sketch))
+            ids, sizes, matrix = self._matrix(length, folded)
+            differing = np.bitwise_count(matrix ^ np.bitwise_xor.reduce(sketch.reshape(-1, folded), axis=0)).sum(axis=1, dtype=np.int64)
+            found.append(ids[((100 + percent) * differing <= (100 - percent) * (n + sizes)) & (100 * n >= percent * sizes) & (100 * sizes >= percent * n)])
+        return np.concatenate(found) if found else np.zeros(0, np.int64)
+
+
+def _visits(percent: int):
+    """Likely pairs from rows sorted by place, hosts before guests."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, hosts = None, _Hosts()
+        for batch in batches:
+            a, b = [], []
+            places = zip(*(batch[c].to_pylist() for c in ("host", "lot", "chunk")))
+            for at, guest, set_id, n, sketch in zip(places, *(batch[c].to_pylist() for c in ("guest", "set_id", "n")), batch["sketch"]):
+                if at != place:
+                    place, hosts = at, _Hosts()
+                own = np.frombuffer(sketch.as_buffer(), np.uint64)
+                if guest:
+                    like = hosts.like(n, own, percent)
+                    a.append(np.full(len(like), set_id, np.int64))
+                    b.append(like)
+                else:
+                    hosts.add(set_id, n, own)
+            if a:
+                yield pa.RecordBatch.from_pydict({"a": np.concatenate(a), "b": np.concatenate(b)})
+    return run
+
+
 def _with_sides(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
     for side in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("set_id").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)
@@ -260,7 +313,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
 
     near = [f"near_{k}" for k in range(1, NEIGHBOURS + 1)]
     meetings = stored(docs.where("doc_id is not null").mapInArrow(_shown_blocks(words, percent, frequency), "block long, set_id long")
-                      .repartition(F.shiftright("block", 16)).sortWithinPartitions(F.shiftright("block", 16), "set_id")
+                      .repartition(F.shiftright("block", 16)).sortWithinPartitions("block", "set_id")
                       .mapInArrow(_meetings, ", ".join(f"{c} long" for c in ("block", "member", "head", *near))))
 
     def encoded(pairs: DataFrame, sides: tuple[str, str], column: str, encode) -> DataFrame:
@@ -271,18 +324,19 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
 
     sketches = stored(encoded(meetings, ("member", "head"), "sketch", _sketch))
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        """Pairs that link: first by their sketches, then by their whole sets."""
-        sized = (_with_sides(pairs, sketches, "n", "sketch")
-                 .where((100 * F.col("n_a") >= percent * F.col("n_b")) & (100 * F.col("n_b") >= percent * F.col("n_a"))))
-        likely = stored(sized.mapInArrow(_pairs_where(_sketches_allow, "sketch", percent), "a long, b long"))
+    def linked(likely: DataFrame) -> DataFrame:
+        """Those of the pairs that link by their whole sets."""
         sets = encoded(likely, ("a", "b"), "shingles", np.ndarray.tobytes)
         return stored(_with_sides(likely, sets, "n", "shingles").mapInArrow(_pairs_where(_sets_link, "shingles", percent), "a long, b long"))
 
-    links = linked(meetings.select(F.col("member").alias("a"), F.explode(F.array("head", *near)).alias("b")).where("a <> b").distinct())
+    met = meetings.select(F.col("member").alias("a"), F.explode(F.array("head", *near)).alias("b")).where("a <> b").distinct()
+    sized = (_with_sides(met, sketches, "n", "sketch")
+             .where((100 * F.col("n_a") >= percent * F.col("n_b")) & (100 * F.col("n_b") >= percent * F.col("n_a"))))
+    links = linked(stored(sized.mapInArrow(_pairs_where(_sketches_allow, "sketch", percent), "a long, b long")))
     joined = stored(connected_components(links))
 
-    more = linked(_apart(meetings, joined))
+    members = stored(sketches.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id")))
+    more = linked(stored(_likely_pairs(_components_apart(meetings, joined), members, percent)))
     if not more.isEmpty():
         joined = stored(connected_components(links.unionByName(more)))
 
@@ -293,16 +347,45 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
         "doc_id", "n_shingles", F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
-def _apart(meetings: DataFrame, joined: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of sets that may link by a block, share no component yet, and haven't been compared as neighbours."""
+def _components_apart(meetings: DataFrame, joined: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) of components, or sets without one, whose sets share a block early enough to link."""
     met = meetings.select(F.shiftright("block", 16).alias("block"), (F.col("block").bitwiseAND(0xFFFF) - ON_TIME).alias("late"), "member", "head")
-    crowded = met.groupBy("block").count().where(F.col("count") > NEIGHBOURS + 1).select("block")
+    crowded = met.groupBy("block").count().where(F.col("count") > NEIGHBOURS + 1).select("block")  # in others all have been compared
     named = met.join(crowded, "block", "left_semi")
     for side in ("member", "head"):
         named = (named.join(joined.select(F.col("node").alias(side), F.col("component").alias(f"{side}_in")), side, "left")
                  .withColumn(f"{side}_in", F.coalesce(f"{side}_in", side)))
-    odd = named.where("member_in <> head_in")  # all have been compared with the head
-    with_rest = (odd.select("block", F.col("late").alias("late_a"), F.col("member").alias("a"), F.col("member_in").alias("in_a"))
-                 .join(named.select("block", F.col("late").alias("late_b"), F.col("member").alias("b"), F.col("member_in").alias("in_b")), "block")
-                 .where("in_a <> in_b and late_a + late_b <= 0").select("a", "b"))
-    return with_rest.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    parts = stored(named.groupBy("block", F.col("member_in").alias("part"), (F.col("member_in") != F.col("head_in")).alias("odd")).agg(F.min("late").alias("late")))
+    odd = parts.where("odd").select("block", F.col("late").alias("late_a"), F.col("part").alias("a"))  # all have been compared with the head
+    pairs = odd.join(parts.select("block", F.col("late").alias("late_b"), F.col("part").alias("b")), "block").where("a <> b and late_a + late_b <= 0")
+    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
+def _likely_pairs(components: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets from paired ``components`` that their sketches allow to link.
+
+    The sets of the smaller component are guests of the larger one.  A component
+    with many sketches is held in chunks, and many guests come in lots.
+    """
+    sizes = members.groupBy("component").agg(F.count("*").alias("sets"), F.sum(F.octet_length("sketch")).alias("bytes"))
+    for side in ("a", "b"):
+        components = components.join(sizes.select(F.col("component").alias(side), F.struct("sets", F.col(side).alias("component"), "bytes").alias(f"{side}_size")), side)
+    smaller, larger = F.least("a_size", "b_size"), F.greatest("a_size", "b_size")
+    visits = stored(components.select(smaller.alias("guests"), larger.alias("hosts")).select(
+        F.col("guests.component").alias("component"), F.col("guests.sets").alias("guests"),
+        F.col("hosts.component").alias("host"), F.col("hosts.bytes").alias("bytes")))
+    held = visits.groupBy("host").agg(F.ceil(F.sum("guests") / GUESTS).alias("lots"), F.ceil(F.max("bytes") / HELD_BYTES).alias("chunks"))
+
+    def dealt(n: str) -> Column:
+        return F.pmod(F.xxhash64("set_id"), F.col(n))
+
+    def every(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+
+    hosts = members.withColumnRenamed("component", "host").join(held, "host").select(
+        "host", every("lots").alias("lot"), dealt("chunks").alias("chunk"), F.lit(False).alias("guest"), "set_id", "n", "sketch")
+    guests = visits.select("component", "host").join(held, "host").join(members, "component").select(
+        "host", dealt("lots").alias("lot"), every("chunks").alias("chunk"), F.lit(True).alias("guest"), "set_id", "n", "sketch")
+    place = ["host", "lot", "chunk"]
+    return (hosts.unionByName(guests).repartition(*place).sortWithinPartitions(*place, "guest")
+            .mapInArrow(_visits(percent), "a long, b long"))
