@@ -19,13 +19,15 @@ from collections.abc import Callable, Iterator
 from itertools import islice
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlake.llm.tables import stored
 
 SEQUENCE = 2048
-KNOWN_WORDS = 500_000
+KNOWN_BYTES = 48 << 20
+LONGEST_KNOWN = 40
 RANKED_ROWS = 100_000
 
 
@@ -37,20 +39,29 @@ def _byte_signs() -> list[str]:
 
 
 class _Known(dict):
-    """Values by key, made by ``make`` when first asked for."""
+    """Values by key, made by ``make`` when first asked for; long keys and what exceeds KNOWN_BYTES aren't kept."""
 
     def __init__(self, make: Callable[[str], bytes]):
-        self.make = make
+        self.make, self.held = make, 0
 
     def __missing__(self, key: str) -> bytes:
-        value = self[key] = self.make(key)
+        value = self.make(key)
+        if len(key) <= LONGEST_KNOWN:
+            self.held += len(key) + len(value) + 200  # with what Python adds to two small objects
+            if self.held > KNOWN_BYTES:
+                self.clear()
+            self[key] = value
         return value
 
+    def clear(self) -> None:
+        super().clear()
+        self.held = 0
+
 
 class WordEncoder:
     """Token ids of texts as bytes, by a lower-casing byte-level tokenizer that never joins text across white space.
 
-    Words repeat, so each is encoded once and remembered, up to a fixed number.
+    Words repeat, so each is encoded once and remembered, within bounds.
     Words of plain Latin letters, digits and marks are split here and go
     straight to the tokenizer's merges; all others pass its whole chain.
     """
@@ -59,22 +70,28 @@ class WordEncoder:
     PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]*")
     PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
     SIGNS = _byte_signs()
-    made: dict[str, WordEncoder] = {}
+    made: dict[int, WordEncoder] = {}
 
-    def __init__(self, path: str):
+    def __init__(self, tokenizer: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task for each core
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer = Tokenizer.from_str(tokenizer)
         self.merges = self.tokenizer.model.tokenize
         self.words, self.parts = _Known(self._word), _Known(self._part)
 
     @classmethod
-    def of(cls, path: str) -> WordEncoder:
+    def of(cls, tokenizer: str) -> WordEncoder:
         """One encoder for all tasks of a worker process."""
-        if path not in cls.made:
-            cls.made[path] = cls(path)
-        return cls.made[path]
+        key = zlib.crc32(tokenizer.encode())
+        if key not in cls.made:
+            cls.made = {key: cls(tokenizer)}
+        return cls.made[key]
+
+    def forget(self) -> None:
+        """Free the memory for words; other work may come next in this process."""
+        self.words.clear()
+        self.parts.clear()
 
     def _part(self, part: str) -> bytes:
         signs = part if part.isascii() else "".join(map(self.SIGNS.__getitem__, part.encode()))
@@ -89,15 +106,12 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text, as 32-bit numbers."""
-        for known in (self.words, self.parts):
-            if len(known) > KNOWN_WORDS:
-                known.clear()
         return [b"".join(map(self.words.__getitem__, t.replace("\n", " ").split(" "))) for t in texts]
 
 
-def _pieces(path: str, length: int):
+def _pieces(tokenizer: Broadcast[str], length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder.of(path)
+        encoder = WordEncoder.of(tokenizer.value)
         width = 4 * length
         for batch in batches:
             rows = zip(batch["doc_id"].to_pylist(), batch["text"])
@@ -110,6 +124,7 @@ def _pieces(path: str, length: int):
                         out.append((doc, k // width, k // 4, len(piece) // 4, zlib.crc32(piece)))
                 columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32"])
+        encoder.forget()
     return run
 
 
@@ -216,7 +231,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = SEQUENCE) -> D
     that repeat a doc_id are packed each on its own.  Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    pieces = stored(docs.mapInArrow(_pieces(tokenizer, length), "doc_id long, piece int, start long, length long, ids_crc32 long"))
+    with open(tokenizer, encoding="utf-8") as file:  # here only: tasks get the text
+        text = docs.sparkSession.sparkContext.broadcast(file.read())
+    pieces = stored(docs.mapInArrow(_pieces(text, length), "doc_id long, piece int, start long, length long, ids_crc32 long"))
 
     # one length may hold most documents: ranks are counted in lots, and each lot starts where the ones before it end
     lots = pieces.count() // RANKED_ROWS + 1

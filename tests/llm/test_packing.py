@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from pitchlake.llm import packing
 from pitchlake.llm.packing import WordEncoder, pack_documents, packing_plan
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -20,7 +21,16 @@ def test_encoder_gives_the_tokenizers_ids(data_root):
     texts = [t for (t,) in duckdb.sql(f"select text from '{data_root}/sf0.001/documents.parquet' where text is not null").fetchall()]
     texts += ["", " ", "\n\n a\tb c", "It's they'RE 12.5% naïve Ünïcode Straße ÿ×÷ª", "é ́ Σίσυφος ΟΔΟΣ İ", "<|endoftext|> a<|startoftext|>b", "漢字かな👩‍👩‍👧 \x00\x01\x7f\x85", "don''t 's'd"]
     tokenizer = Tokenizer.from_file(PATH)
-    assert WordEncoder(PATH).encode(texts) == [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    with open(PATH, encoding="utf-8") as file:
+        encoder = WordEncoder(file.read())
+    assert encoder.encode(texts) == [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+
+
+def test_known_words_are_bounded(monkeypatch):
+    monkeypatch.setattr(packing, "KNOWN_BYTES", 10_000)
+    known = packing._Known(str.encode)
+    assert all(known[str(k)] == str(k).encode() for k in range(1000)) and known["x" * 500] == b"x" * 500
+    assert 0 < len(known) < 50 and "x" * 500 not in known
 
 
 @pytest.mark.parametrize("seed", range(4))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline
+from pitchlake.session import run_folder
 
 
 @pytest.mark.parametrize("stage", [corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies])
@@ -15,3 +16,42 @@ def test_one_row_of_each_text_stays(spark, documents_of, prose, stage):
     kept = stage(spark, documents_of(rows), "")
     assert kept.columns == ["doc_id", "text", "lang", "source"]
     assert sorted(x.text for x in kept.collect()) == sorted([a, b, c, d])
+
+
+LETTERS = {"en": "abcdefgh", "de": "stuvwxyz"}
+
+
+def invented(k: int, lang: str, words: int = 40) -> str:
+    """Words of a made-up language that uses only its own letters."""
+    return " ".join("".join(LETTERS[lang][(k * 7 + i * i + j * (i + k)) % 8] for j in range(3 + (i + k) % 4)) for i in range(words))
+
+
+@pytest.fixture
+def documents(spark):
+    rows = [(i, invented(i, lang), lang, f"s{i % 3}", i) for i, lang in enumerate(["en", "de"] * 40)]
+    rows += [(200, None, "en", "s0", 0), (201, "12 34 !", "de", None, 0), (None, invented(3, "de"), "de", "s1", 0), (202, invented(5, "de") + " sst", "de", "s1", 0)]
+    return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, row int")
+
+
+def test_stages_keep_columns_and_clean_documents(spark, documents):
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, documents, "")
+        assert found.columns == documents.columns
+    kept = corpus_pipeline.identify_languages(spark, documents, "")
+    assert {r.doc_id for r in documents.collect()} - {r.doc_id for r in kept.collect()} == {200, 201}
+    mixed = corpus_pipeline.mix(spark, documents, "")
+    assert {r.text for r in mixed.collect()} <= {r.text for r in documents.collect()}
+
+
+def test_run_packs_one_of_each_text(spark, documents):
+    folder = run_folder(spark, "test-pipeline")
+    documents.write.parquet(f"{folder}/documents.parquet")
+    found = corpus_pipeline.run(spark, folder).collect()
+    assert found and {r.doc_id for r in found} <= {r.doc_id for r in documents.collect()} - {200, 201}
+    assert len({(r.sequence_id, r.offset) for r in found}) == len(found)
+
+
+def test_no_documents(spark, documents):
+    folder = run_folder(spark, "test-pipeline-empty")
+    documents.where("false").write.parquet(f"{folder}/documents.parquet")
+    assert corpus_pipeline.run(spark, folder).count() == 0
