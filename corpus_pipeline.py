@@ -23,23 +23,27 @@ LEAST_SCORE = 0.3
 
 
 def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` with a number for each row, as doc_ids may repeat or be null.
+    """``docs`` with a last column that numbers the rows, as doc_ids may repeat or be null.
 
     Written down, since a second reading of ``docs`` could number them otherwise.
     """
-    path = run_folder(spark, "numbered-documents")
-    docs.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    path, name = run_folder(spark, "numbered-documents"), "row"
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    docs.withColumn(name, F.monotonically_increasing_id()).write.parquet(path)
     return spark.read.parquet(path)
 
 
 def _by_row(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("doc_id", F.col("row"))
+    """Numbered ``docs`` with the numbers as doc_ids."""
+    return docs.withColumn("doc_id", F.col(docs.columns[-1]))
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """Numbered ``docs`` without the rows that ``dropped`` has as doc_ids, and without the numbers."""
-    rows = stored(dropped.select(F.col("doc_id").alias("row")))
-    return docs.join(keys_for_join(rows), "row", "left_anti").drop("row")
+    number = docs.columns[-1]
+    rows = stored(dropped.select(F.col("doc_id").alias(number)))
+    return docs.join(keys_for_join(rows), number, "left_anti").select(*docs.columns[:-1])
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
