@@ -41,7 +41,7 @@ WORDS = 5
 PERCENT = 75
 CELLS = 1 << 20
 RUN = 1 << 21
-NEIGHBOURS = 5
+NEIGHBOURS = 1
 LEAST_BITS = 256
 HELD_BYTES = 16 << 20
 GUESTS = 100_000
@@ -163,8 +163,11 @@ def _shown_blocks(words: int, percent: int, frequency):
 
 
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by block and set: each further set of a block with the block's first set and those just before."""
-    blocks, sets, heads = (np.zeros(0, np.int64) for _ in range(3))
+    """From rows sorted by block and set: each further set of a block with the block's first set, and those of it and the sets just before that may link.
+
+    Where the latenesses rule a link out, the set itself stands in.
+    """
+    blocks, sets, heads, firsts = (np.zeros(0, np.int64) for _ in range(4))
     for batch in batches:
         held = len(blocks)
         blocks, sets = (np.concatenate([old, batch[c].to_numpy()]) for old, c in ((blocks, "block"), (sets, "set_id")))
@@ -175,20 +178,23 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, at = blocks >> 16, np.arange(len(blocks))
         first = np.ones(len(blocks), bool)
         first[1:] = hashes[1:] != hashes[:-1]
-        known = heads
-        heads = sets[np.maximum.accumulate(np.where(first, at, 0))]
+        late = (blocks & 0xFFFF) - ON_TIME
+        start = np.maximum.accumulate(np.where(first, at, 0))
+        known = heads, firsts
+        heads, firsts = sets[start], late[start]
         if held:  # the rows held back know their heads, and so do the rows of the block that they end in
-            heads[:held] = known
-            heads[held:][hashes[held:] == hashes[held - 1]] = known[-1]
+            for now, before in zip((heads, firsts), known):
+                now[:held] = before
+                now[held:][hashes[held:] == hashes[held - 1]] = before[-1]
         keep = (at >= held) & (sets != heads)
         if keep.any():
-            out = {"block": blocks[keep], "member": sets[keep], "head": heads[keep]}
-            for k in range(1, NEIGHBOURS + 1):  # the head stands in where the block has no such neighbour
-                near = heads.copy()
-                near[k:] = np.where(hashes[k:] == hashes[:-k], sets[:-k], near[k:])
+            out = {"block": blocks[keep], "member": sets[keep], "head": heads[keep], "near_0": np.where(late + firsts <= 0, heads, sets)[keep]}
+            for k in range(1, NEIGHBOURS + 1):
+                near = sets.copy()
+                near[k:] = np.where((hashes[k:] == hashes[:-k]) & (late[k:] + late[:-k] <= 0), sets[:-k], near[k:])
                 out[f"near_{k}"] = near[keep]
             yield pa.RecordBatch.from_pydict(out)
-        blocks, sets, heads = blocks[-NEIGHBOURS:], sets[-NEIGHBOURS:], heads[-NEIGHBOURS:]
+        blocks, sets, heads, firsts = (x[-NEIGHBOURS:] for x in (blocks, sets, heads, firsts))
 
 
 def _sketch(own: np.ndarray) -> bytes:
@@ -311,7 +317,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
         rank[cell] = min(n, (1 << 24) - 1)
     frequency = spark.sparkContext.broadcast(rank)
 
-    near = [f"near_{k}" for k in range(1, NEIGHBOURS + 1)]
+    near = [f"near_{k}" for k in range(NEIGHBOURS + 1)]
     meetings = stored(docs.where("doc_id is not null").mapInArrow(_shown_blocks(words, percent, frequency), "block long, set_id long")
                       .repartition(F.shiftright("block", 16)).sortWithinPartitions("block", "set_id")
                       .mapInArrow(_meetings, ", ".join(f"{c} long" for c in ("block", "member", "head", *near))))
@@ -329,7 +335,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
         sets = encoded(likely, ("a", "b"), "shingles", np.ndarray.tobytes)
         return stored(_with_sides(likely, sets, "n", "shingles").mapInArrow(_pairs_where(_sets_link, "shingles", percent), "a long, b long"))
 
-    met = meetings.select(F.col("member").alias("a"), F.explode(F.array("head", *near)).alias("b")).where("a <> b").distinct()
+    met = meetings.select(F.col("member").alias("a"), F.explode(F.array(*near)).alias("b")).where("a <> b").distinct()
     sized = (_with_sides(met, sketches, "n", "sketch")
              .where((100 * F.col("n_a") >= percent * F.col("n_b")) & (100 * F.col("n_b") >= percent * F.col("n_a"))))
     links = linked(stored(sized.mapInArrow(_pairs_where(_sketches_allow, "sketch", percent), "a long, b long")))
