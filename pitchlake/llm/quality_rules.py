@@ -157,8 +157,12 @@ def train_forest(statistics: DataFrame) -> Forest | None:
 
     The documents are drawn by a hash of their counts and doc_id, so reruns agree.
     """
+    passed, most = statistics.where("not base_failed"), TREES * ROWS_PER_TREE
     drawn = F.xxhash64("doc_id", *STATISTICS)
-    rows = statistics.where("not base_failed").orderBy(drawn).select(*_features()).limit(TREES * ROWS_PER_TREE).toPandas()
+    # twice as many as needed, so that tasks send few rows to the final choice
+    share = min(1.0, 2 * most / max(1, passed.count()))
+    rows = (passed.where(F.pmod(drawn, F.lit(1 << 40)) < F.lit(int(share * (1 << 40))))
+            .orderBy(drawn).select(*_features()).limit(most).toPandas())
     return grow_forest(rows.to_numpy(float)) if len(rows) else None
 
 
