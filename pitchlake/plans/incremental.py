@@ -105,7 +105,9 @@ def merge_latest(spark: SparkSession, batch: DataFrame, path: str, stage: str |
     if path_exists(spark, path):
         # one short value per month of match dates: as literals they prune the partitions that are read
         touched = [r[0] for r in _with_month(incoming).select(MONTH).distinct().collect()]
-        existing = spark.read.parquet(path).where(F.col(MONTH).cast("string").isin(touched)).select(*S.RECORD_COLUMNS)
+        month = F.col(MONTH).cast("string")
+        same_month = F.coalesce(month.isin([m for m in touched if m]), F.lit(False))
+        existing = spark.read.parquet(path).where(same_month | month.isNull() if None in touched else same_month).select(*S.RECORD_COLUMNS)
         incoming = latest_per_key(existing.unionByName(incoming))
     merged = materialise(_with_month(incoming), stage)
     _overwrite_partitions(merged, path, MONTH)

@@ -118,7 +118,7 @@ def live_standings(spark: SparkSession, source: DataFrame, competitions: DataFra
     def merge(batch: DataFrame, batch_id: int) -> None:
         incremental.merge_latest(spark, batch, current_table, stage=stages.folder("matches", batch_id))
         # a correction may move a match to another season, but never to another competition
-        touched = [r[0] for r in batch.select(S.DIVISION).distinct().collect()]
+        touched = [r[0] for r in batch.select(S.DIVISION).distinct().collect() if r[0] is not None]
         cur = incremental.read_current(spark, current_table).where(F.col(S.DIVISION).isin(touched))
         played = (cur.where(F.col(S.HOME_TEAM).isNotNull() & F.col(S.AWAY_TEAM).isNotNull()
                             & F.col(S.HOME_GOALS).isNotNull() & F.col(S.AWAY_GOALS).isNotNull())
