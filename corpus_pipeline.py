@@ -22,16 +22,15 @@ from pitchlake.session import run_folder
 LEAST_SCORE = 0.3
 
 
-def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def _numbered(docs: DataFrame) -> DataFrame:
     """``docs`` with a last column that numbers the rows, as doc_ids may repeat or be null.
 
-    Written down, since a second reading of ``docs`` could number them otherwise.
+    Stored, since a second reading of ``docs`` could number them otherwise.
     """
-    path, name = run_folder(spark, "numbered-documents"), "row"
+    name = "row"
     while name in map(str.lower, docs.columns):
         name += "_"
-    docs.withColumn(name, F.monotonically_increasing_id()).write.parquet(path)
-    return spark.read.parquet(path)
+    return stored(docs.withColumn(name, F.monotonically_increasing_id()))
 
 
 def _by_row(docs: DataFrame) -> DataFrame:
@@ -49,21 +48,21 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language that their labels teach; those without letters or a clear language go."""
     network = language_id.train(docs.where(~language_id.held_out(F.col("doc_id"))))
-    docs = _numbered(spark, docs)
+    docs = _numbered(docs)
     found = language_id.identify_languages(_by_row(docs), network)
     return _without(docs, found.where((F.col("lang_pred") == language_id.UNKNOWN) | (F.col("score") < LEAST_SCORE)))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One row of each text."""
-    docs = _numbered(spark, docs)
+    docs = _numbered(docs)
     rows = _by_row(docs)
     return _without(docs, exact_dedup.exact_duplicates(rows, exact_dedup.arrival_halves(rows)).where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One row of each group of near duplicates."""
-    docs = _numbered(spark, docs)
+    docs = _numbered(docs)
     return _without(docs, ngram_join.near_duplicates(_by_row(docs)).where("doc_id <> component_id"))
 
 
