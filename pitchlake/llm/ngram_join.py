@@ -359,7 +359,7 @@ def _components_apart(meetings: DataFrame, joined: DataFrame) -> DataFrame:
     crowded = met.groupBy("block").count().where(F.col("count") > NEIGHBOURS + 1).select("block")  # in others all have been compared
     named = met.join(crowded, "block", "left_semi")
     for side in ("member", "head"):
-        named = (named.join(joined.select(F.col("node").alias(side), F.col("component").alias(f"{side}_in")), side, "left")
+        named = (named.join(keys_for_join(joined.select(F.col("node").alias(side), F.col("component").alias(f"{side}_in"))), side, "left")
                  .withColumn(f"{side}_in", F.coalesce(f"{side}_in", side)))
     parts = stored(named.groupBy("block", F.col("member_in").alias("part"), (F.col("member_in") != F.col("head_in")).alias("odd")).agg(F.min("late").alias("late")))
     odd = parts.where("odd").select("block", F.col("late").alias("late_a"), F.col("part").alias("a"))  # all have been compared with the head
