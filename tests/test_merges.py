@@ -52,7 +52,9 @@ def test_partitioned_replace_leaves_no_old_date(spark, two):
         for part in two:
             lake.replace_partitioned_table(part, name, location)
         assert [r[0] for r in lake.scan_table(spark, name).select(S.HOME_TEAM).collect()] == ["Two"]
-        assert spark.read.parquet(location).count() == 1
+        # every load has a folder of its own, and the table's files all lie in the latest
+        (file,) = spark.table(name).inputFiles()
+        assert spark.read.parquet(file.rsplit("/", 2)[0]).count() == 1
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
 
@@ -60,6 +62,7 @@ def test_partitioned_replace_leaves_no_old_date(spark, two):
 def test_counts_that_fit_an_int_are_accepted(spark):
     cells = ["1234567890", "0000000003", "3.0", "-1", "2147483648", "99999999999", "3.7", "abc", None]
     df = spark.createDataFrame([(c,) for c in cells], "cell string")
-    value, bad = landing._as_count(F.col("cell"))
+    value = landing._as_count(F.col("cell"))
+    bad = F.col("cell").isNotNull() & value.isNull()
     assert [tuple(r) for r in df.select(value, bad).collect()] == [
         (1234567890, False), (3, False), (3, False), (-1, False), (None, True), (None, True), (None, True), (None, True), (None, False)]
