@@ -41,9 +41,16 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 NAMED = re.compile(
     r"(?<!has)(?<!with)(?<!no)(?:^|[\s_\-\"'=])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disclaimer|footer|gdpr|menu|modal|nav|navbar|"
     r"navigation|newsletter|notices?|pagination|popup|promo\w*|related|replies|respond|search|share|sharing|sidebar|skip|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_\-\"'])", re.I)
-ATTRIBUTES = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
-# A comment, a declaration, or a tag with quoted attributes.
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)""", re.S)
+# In an article a name hides text only if it says nothing else: all its words are of NAMED or of these, as in "share-buttons" but not in "related-work".
+PLAIN = frozenset("a area articles bar block bottom box btn button buttons center column container content entry first form group header icons inline inner item items label last "
+                  "left link links list media medium message more outer page panel post posts right row section sign signup site slot small stories text thread title top "
+                  "unit up wrap wrapper".split())
+# Attributes as browsers read them: a value without quotes may hold quotes, and a missing end quote takes all that follows.
+KEY, VALUE = r"[^\s/>][^\s/>=]*+", r"""(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^\s>"'][^\s>]*+)"""
+ATTRIBUTES = re.compile(rf"({KEY})(?:\s*+=\s*+({VALUE})?+)?+")
+# A comment, a declaration, or a tag with its attributes.
+MARKUP = re.compile(
+    rf"<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[\s/]++|{KEY}(?:\s*+=\s*+{VALUE}?+)?+)*+)(?:>|\Z)", re.S)
 
 # The end of attributes whose last value has no quotes: a slash there belongs to the value.
 BARE_VALUE = re.compile(r"""=\s*[^\s"']+\Z""")
@@ -54,6 +61,11 @@ LONG = 70
 STOP_LOW, STOP_HIGH, LINKS_HIGH = 0.1, 0.2, 0.5
 
 
+def _only_surroundings(value: str) -> bool:
+    """Whether all words of a class, id or role name surroundings or nothing in particular."""
+    return all(w in PLAIN or w.isdigit() or NAMED.fullmatch(w) for w in re.split(r"[\s_\-\"']+", value.lower()) if w)
+
+
 class _Page:
     """Blocks of one page, gathered tag by tag: [text pieces, characters in links, article].
 
@@ -88,7 +100,7 @@ class _Page:
             self.text(" ")
         if self.stack and self.stack[-1][0] == "p" and name not in INLINE or self.stack and self.stack[-1][0] == name == "li":
             self.stack.pop()  # a paragraph or list item ends where the next begins
-        if name in INLINE and not (attributes and self._surrounds(name, attributes)):
+        if name in INLINE and not (attributes and self._surrounds(attributes, self.stack[-1][2] if self.stack else 0)):
             return
         self.fresh = self.fresh or name not in INLINE
         if name in VOID or name in ("p", "li", "td", "th", "tr", "dt", "dd", "option") and not attributes:
@@ -104,17 +116,17 @@ class _Page:
         elif not article and "banner" in attributes:
             outside = max(outside, BY_NAME)
         elif name not in ("html", "body", *ARTICLE):
-            outside = max(outside, self._surrounds(name, attributes))
+            outside = max(outside, self._surrounds(attributes, article))
         self.stack.append((name, outside, article or int(name in ARTICLE)))
 
     @staticmethod
-    def _surrounds(name: str, attributes: str) -> int:
+    def _surrounds(attributes: str, article: int) -> int:
         found = 0
         for key, value in ATTRIBUTES.findall(attributes):
             key = key.lower()
             if key == "hidden" or key == "aria-hidden" and "true" in value.lower():
                 return FOR_SURE
-            if value and key in ("class", "id", "role") and NAMED.search(value):
+            if value and key in ("class", "id", "role") and NAMED.search(value) and (not article or _only_surroundings(value)):
                 found = BY_NAME
         return found
 
@@ -180,7 +192,8 @@ def main_text(source: str | None) -> str:
     blocks = page_blocks(source or "")
     if any(article for *_, article in blocks):
         blocks = [b for b in blocks if b[2]]
-    first = [judge(text, links) for text, links, _ in blocks]
+    # links rule no block of a marked article out: it may cite or list its sources
+    first = [judge(text, links) or (None if article else judge(text, links)) for text, links, article in blocks]
     decided = [k for k, label in enumerate(first) if label is not None]
     kept = []
     for k, (text, _, article) in enumerate(blocks):
@@ -205,7 +218,9 @@ def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def extract_pages(pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_chars) for every row of ``pages`` (page_id, url, html).
 
-    Repeated rows are extracted each on its own; other columns are ignored.
+    Null html has an empty text, as has a page without an article; a page of any
+    length is read whole.  Repeated rows are extracted each on its own; other
+    columns are ignored, and an empty table gives an empty one.
     """
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
     return pages.mapInPandas(_extract, "page_id long, url string, text string, n_chars long")
