@@ -23,6 +23,8 @@ GAPS = (5, 11)
 # Mean difference of two unrelated quartile codes.
 UNRELATED = 1.25
 LENGTH_STEPS = 8
+# Where rows without a doc_id stand in falling order.
+LAST = -(1 << 63)
 _TABLES = np.random.default_rng(7).integers(0, 1 << 32, (3, 256), dtype=np.uint32)
 
 
@@ -104,22 +106,24 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     order of doc_id; after the last comes the first.  Null text is empty.  Rows:
     doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited
     and near_next (likeness to the edited text and to the next document).  A
-    document alone is its own next.  doc_ids are taken to be unique and never
-    null; other columns are ignored.
+    document alone is its own next.  Rows with one doc_id follow each other by
+    text, and those without a doc_id come last; they meet in one task, which holds
+    two texts at a time.  Other columns are ignored.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    docs = docs.withColumn("rank", F.coalesce("doc_id", F.lit(LAST)))
     # Neighbours must meet in one task: lots are ranges of doc_id, as many as the session has shuffle partitions.
     lots = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cuts = docs.agg(F.percentile_approx("doc_id", [k / lots for k in range(1, lots)] or [0.5], 100 * lots)).first()[0]
+    cuts = docs.agg(F.percentile_approx("rank", [k / lots for k in range(1, lots)] or [0.5], 100 * lots)).first()[0]
     bounds = np.unique(np.array(cuts or [], np.int64))
     lot_of = F.pandas_udf(_lots(bounds, {}), "lot long, before long")
-    tops = docs.select("doc_id", lot_of("doc_id").alias("at")).groupBy("at.lot").agg(F.max("doc_id")).orderBy("lot").collect()  # one row a lot
+    tops = docs.select("rank", lot_of("rank").alias("at")).groupBy("at.lot").agg(F.max("rank")).orderBy("lot").collect()  # one row a lot
     follower = {top: tops[k - 1][0] for k, (_, top) in enumerate(tops)}
 
-    placed = docs.withColumn("at", F.pandas_udf(_lots(bounds, follower), "lot long, before long")("doc_id"))
+    placed = docs.withColumn("at", F.pandas_udf(_lots(bounds, follower), "lot long, before long")("rank"))
     own = F.struct(F.col("at.lot").alias("lot"), F.lit(False).alias("guest"))
     guest = F.when(F.col("at.before").isNotNull(), F.struct(F.col("at.before").alias("lot"), F.lit(True).alias("guest")))
-    rows = placed.select("doc_id", "text", F.explode(F.array_compact(F.array(own, guest))).alias("place")).select("place.*", "doc_id", "text")
-    return (rows.repartition(lots, "lot").sortWithinPartitions("lot", "guest", F.desc("doc_id"))
+    rows = placed.select("rank", "doc_id", "text", F.explode(F.array_compact(F.array(own, guest))).alias("place")).select("place.*", "rank", "doc_id", "text")
+    return (rows.repartition(lots, "lot").sortWithinPartitions("lot", "guest", F.desc("rank"), "text")
             .mapInArrow(_compare, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"))
