@@ -28,7 +28,7 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     ``turns`` has conv_id, turn, role and text.  Repeated rows count once; turns
     with one number follow each other by role and text; a null turn comes first.
     Null role and text are kept apart from empty ones.  Of equal conversations
-    the smallest conv_id stays.
+    the smallest conv_id stays.  Turns without a conv_id are one conversation.
     """
     turns = turns.select(F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"),
                          F.col("role").cast("string").alias("role"), F.col("text").cast("string").alias("text")).distinct()
@@ -42,8 +42,8 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     rolled = stored(rolled.withColumn("last", F.lead("position").over(so_far).isNull()))
     begun = rolled.where("not last").select("position", "one", "two").distinct()
     whole = (rolled.where("last").groupBy("position", "one", "two").agg(F.min("conv_id").alias("conv_id"))
-             .join(begun, ["position", "one", "two"], "left_anti").select("conv_id"))
-    return numbered.join(whole, "conv_id", "left_semi").select("conv_id", "position", "role", "text")
+             .join(begun, ["position", "one", "two"], "left_anti").select(F.col("conv_id").alias("kept")))
+    return numbered.join(whole, F.col("conv_id").eqNullSafe(F.col("kept")), "left_semi").select("conv_id", "position", "role", "text")
 
 
 def render_conversations(turns: DataFrame) -> DataFrame:
