@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import math
+import os
 import random
 from collections import Counter
+from html.parser import HTMLParser
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,6 +38,69 @@ def test_drawings_and_wrappers_hide_no_article():
     assert main_text(f"<div hidden><article><p>{body}</p></article></div>") == ""
 
 
+BODY = "The quick fox is in the garden and it was not with the dog that you have seen by the river."
+
+
+@pytest.mark.parametrize("source", [
+    f'<p class="a"">{BODY}', f"<img alt=John's><p>{BODY}", f'<p title="a > b">{BODY}', f'<!--><p>{BODY}<!-- x --!>', f'<div title="my class=ad">{BODY}</div>',
+    f'<p>{BODY}</p><a title="never closed>{BODY}</a>'])
+def test_tags_are_read_as_browsers_do(source):
+    assert main_text(source) == BODY
+
+
+def test_articles_keep_their_sections_and_links():
+    kept = f"""<section id="related-work"><p>{BODY}</p></section><div class="social history">One</div><div id="search-algorithms">Two</div>
+      <p><a href=/z>{BODY}</a></p><ul><li><a href=/x>Smith 2001</a></li><li><a href=/y>Jones 2003</a></li></ul>"""
+    gone = "".join(f"<div class='{name}'>{BODY}</div>" for name in ("ad", "ad slot-3", "related-posts", "share-buttons", "cookie-notice", "comments", "newsletter signup"))
+    assert main_text(f"<article>{kept}{gone}</article>") == f"{BODY}\n\nOne\n\nTwo\n\n{BODY}\n\nSmith 2001\n\nJones 2003"
+
+
+class ArticleText(HTMLParser):
+    """Text of an article by the standard library's parser, for pages with plain markup."""
+
+    def __init__(self, source: str):
+        super().__init__()
+        self.inside, self.hidden, self.blocks = False, [], [""]
+        self.feed(source)
+        self.close()
+
+    def handle_starttag(self, tag, attributes):
+        if tag == "article":
+            self.inside = True
+        elif self.hidden and tag == self.hidden[0] or tag in ("script", "style", "form", "aside", "nav", "footer") or dict(attributes).get("class") == "ad":
+            self.hidden.append(tag)
+        if tag == "br":
+            self.blocks[-1] += " "
+        elif tag not in ("a", "b", "i", "em", "span"):
+            self.blocks.append("")
+
+    def handle_endtag(self, tag):
+        self.inside = self.inside and tag != "article"
+        if self.hidden and tag == self.hidden[-1]:
+            self.hidden.pop()
+        if tag not in ("a", "b", "i", "em", "span"):
+            self.blocks.append("")
+
+    def handle_data(self, data):
+        if self.inside and not self.hidden:
+            self.blocks[-1] += data
+
+
+def test_page_text_agrees_with_another_parser(spark):
+    pages = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/pages.parquet")
+    found = {(x.page_id, x.url): x.text for x in extract_pages(pages).collect()}
+    for page in pages.collect():
+        blocks = (" ".join(b.split()) for b in ArticleText(page.html or "").blocks)
+        assert found[page.page_id, page.url] == "\n\n".join(b for b in blocks if b)
+
+
+def test_long_page_and_empty_table(spark):
+    page = f"<article>{f'<p>{BODY}</p>' * 50_000}</article>"
+    pages = spark.createDataFrame([(1, "u", page)], "page_id long, url string, html string")
+    assert [x.n_chars for x in extract_pages(pages).collect()] == [50_000 * (len(BODY) + 2) - 2]
+    assert extract_pages(pages.where("false")).count() == 0
+
+
 @pytest.mark.parametrize("html", [None, "", " ", "<", "<p", "<!--", "<script>x", "</p></div>", "<a href='", "&#xD800;"])
 def test_odd_pages_do_not_fail(html):
     assert isinstance(main_text(html), str)
@@ -64,6 +129,14 @@ def test_fingerprints_of_neighbours(documents_of, prose):
     assert fingerprints.fingerprint_documents(one.where("false")).count() == 0
 
 
+def test_fingerprints_of_rows_with_null_and_repeated_ids(documents_of):
+    text = {"a": "first text", "b": "second text", "c": "third text"}
+    for ids in ((None, None, None), (None, 4, None), (4, 4, 4), (4, 4, -2)):
+        found = fingerprints.fingerprint_documents(documents_of(list(zip(ids, text.values())))).collect()
+        assert sorted((x.doc_id or 0, x.n_chars) for x in found) == sorted((i or 0, len(t)) for i, t in zip(ids, text.values()))
+        assert {x.fingerprint for x in found} == {fingerprints.digest(fingerprints.fingerprint(t.encode())) for t in text.values()}
+
+
 def test_languages_of_held_out_texts(documents_of):
     r = random.Random(1)
     parts = {"x": ["ba", "bo", "ku", "ri"], "y": ["sch", "ung", "ei", "tz"], None: ["ba", "ung"]}
@@ -134,3 +207,12 @@ def test_snapshots_collapse_into_the_longest_chat(spark):
     assert found == {2: (2, "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nyes<|im_end|>\n"),
                      4: (2, "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nno < |im_end|><|im_end|>\n"), 5: (1, "<|im_start|>user\n<|im_end|>\n")}
     assert render_conversations(table.where("false")).count() == 0
+
+
+def test_turns_without_a_conversation_id_are_one_chat(spark):
+    # turns made up for the test
+    turns = [(None, 1, "user", "hi"), (None, 2, "assistant", "yes"), (1, 1, "user", "hi"), (2, 1, "user", "bye")]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    assert {(x.conv_id, x.n_turns) for x in render_conversations(table).collect()} == {(None, 2), (2, 1)}
+    again = table.union(spark.createDataFrame([(3, 1, "user", "hi"), (3, 2, "assistant", "yes")], "conv_id long, turn long, role string, text string"))
+    assert {(x.conv_id, x.n_turns) for x in render_conversations(again).collect()} == {(3, 2), (2, 1)}
