@@ -15,6 +15,7 @@ All inputs are frames of current, played matches
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -137,7 +138,6 @@ def pair_statistics(matches: DataFrame) -> DataFrame:
 def _massey_solver():
     """Per-table solve; self-contained so Python workers need only numpy and pandas."""
     def solve(pdf):
-        import numpy as np
         import pandas as pd
 
         teams = sorted(set(pdf["home"]) | set(pdf["away"]))
@@ -177,10 +177,55 @@ POISSON_SCHEMA = ("Division string, season_year int, Team string, attack double,
 MIN_MATCHES = 10
 
 
+def _poisson_maximum():
+    """The search for a Poisson model's parameters; self-contained so Python workers need only numpy."""
+    def maximum(x: np.ndarray, y: np.ndarray, w: np.ndarray) -> np.ndarray | None:
+        """Parameters of the greatest likelihood of counts ``y`` with means ``w * exp(x @ parameters)``.
+
+        None if no finite one exists, or more than one.  If the rows with a count above
+        zero determine all parameters, one exists for certain; if not, parameters may
+        grow without end, which shows in their size or in a singular system.
+        """
+        if np.linalg.matrix_rank(x) < x.shape[1]:
+            return None
+        certain = np.linalg.matrix_rank(x[y > 0]) == x.shape[1]
+
+        def likelihood(theta: np.ndarray) -> float:
+            with np.errstate(over="ignore"):
+                return float(y @ (x @ theta) - (w * np.exp(x @ theta)).sum())
+
+        theta = np.zeros(x.shape[1])
+        theta[0] = np.log(y.sum() / w.sum())
+        now, last = likelihood(theta), np.inf
+        for _ in range(1000):
+            mean = w * np.exp(x @ theta)
+            try:
+                step = np.linalg.solve(x.T @ (x * mean[:, None]), x.T @ (y - mean))
+            except np.linalg.LinAlgError:
+                break
+            if not np.isfinite(step).all():
+                break
+            # a full step may overshoot far from the maximum
+            while not likelihood(theta + step) >= now - 1e-9 * (1 + abs(now)):
+                step = step / 2
+            theta = theta + step
+            now, size = likelihood(theta), np.abs(step).max()
+            if size < 1e-12 or size < 1e-9 and size >= last:  # as near as rounding allows
+                return theta
+            if not certain and np.abs(theta).max() > 50:
+                return None
+            last = size
+        if certain:
+            raise ArithmeticError("the Poisson fit of a league table did not settle")
+        return None
+    return maximum
+
+
 def _poisson_fitter(min_matches: int):
     """Per-table Newton fit; self-contained so Python workers need only numpy and pandas."""
+    maximum = _poisson_maximum()
+
     def fit(pdf):
-        import numpy as np
         import pandas as pd
 
         # Keep pairs of teams that each have at least min_matches matches in the table.
@@ -222,25 +267,8 @@ def _poisson_fitter(min_matches: int):
         x = np.vstack([x_home, x_away])
         y = np.concatenate([hg, ag])
         w = np.concatenate([n, n])
-        theta = np.zeros(x.shape[1])
-        theta[0] = np.log(y.sum() / w.sum())
-        converged = False
-        for _ in range(200):
-            eta = x @ theta
-            mean = w * np.exp(eta)
-            grad = x.T @ (y - mean)
-            hess = x.T @ (x * mean[:, None])
-            try:
-                step = np.linalg.solve(hess, grad)
-            except np.linalg.LinAlgError:
-                return empty
-            theta = theta + step
-            if not np.isfinite(theta).all() or np.abs(theta).max() > 50:
-                return empty
-            if np.abs(step).max() < 1e-12:
-                converged = True
-                break
-        if not converged:
+        theta = maximum(x, y, w)
+        if theta is None:
             return empty
         attack = np.append(theta[2:m + 1], -theta[2:m + 1].sum())
         defence = np.append(theta[m + 1:], -theta[m + 1:].sum())
@@ -254,7 +282,8 @@ def poisson_strength(matches: DataFrame, min_matches: int = MIN_MATCHES) -> Data
     """Attack and defence strengths per league table by maximum likelihood.
 
     Only matches between teams with at least ``min_matches`` matches in the
-    table are used; tables without a finite maximum are left out.  Matches
+    table are used; tables without a single finite maximum are left out, and a
+    fit that has one but does not settle is an error.  Matches
     are read once and reduced to per-pair statistics; each table's fit (and
     its team filter) sees only that table's pairs.
     """

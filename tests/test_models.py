@@ -102,6 +102,18 @@ def _loglik(rows, params, mu, home):
     return total
 
 
+def test_poisson_maximum_far_from_the_start():
+    maximum = ratings._poisson_maximum()
+    x = np.array([[1.0, 0, 0], [1, 1, 0], [1, 0, 1], [1, 1, 1]])
+    w = np.ones(4)
+    found = maximum(x, np.array([1.0, 1, 1, 1e6]), w)
+    y = w * np.exp(x @ found)
+    assert x.T @ y == pytest.approx(x.T @ np.array([1.0, 1, 1, 1e6]))  # expected totals equal the counted ones
+    assert maximum(x, np.array([1.0, 0, 1, 0]), w) is None  # the second rate falls to zero
+    assert maximum(x[:, [0, 1, 1]], np.ones(4), w) is None  # any split of one rate in two is as good
+    assert maximum(x, np.array([0.0, 2, 3, 0]), w) is not None  # zeros alone don't rule a maximum out
+
+
 def test_poisson_fit_is_a_constrained_maximum(league):
     fitted = ratings.poisson_strength(league).toPandas()
     pairs = ratings.pair_statistics(league).toPandas()
