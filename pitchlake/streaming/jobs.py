@@ -92,13 +92,14 @@ def current_matches(spark: SparkSession, source: DataFrame, table: str, checkpoi
                     available_now: bool = True) -> StreamingQuery:
     """Merge each micro-batch into the current-state match table (latest delivery per key).
 
-    Merged partitions are staged per micro-batch before they replace the
-    table's, so a batch replayed after a crash completes the same replacement.
+    Read the table with ``incremental.read_latest``.  Merged partitions are
+    staged per micro-batch before they replace the table's, so a batch replayed
+    after a crash completes the same replacement.
     """
     stages = _Stages(spark, checkpoint)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        incremental.merge_latest(spark, batch, table, stage=stages.folder("matches", batch_id))
+        incremental.add_latest(spark, batch, table, stage=stages.folder("matches", batch_id))
     return _start(source, merge, checkpoint, "append", available_now, None)
 
 
