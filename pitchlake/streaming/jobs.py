@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pitchlake import schema as S
 from pitchlake.functions.columns import season_year, week_start
 from pitchlake.operators import results
-from pitchlake.operators.current import league_only
+from pitchlake.operators.current import league_only, played_matches
 from pitchlake.operators.seasons import season_aggregates, side_struct, with_season_bounds
 from pitchlake.plans import incremental
 from pitchlake.sources import landing
@@ -110,24 +110,26 @@ def live_standings(spark: SparkSession, source: DataFrame, competitions: DataFra
     """League tables kept current as deliveries arrive; corrections replace earlier versions.
 
     Each micro-batch is merged into the current-state match table, then the
-    league tables of the competitions it touches are recomputed from the current
+    league tables of the seasons it touches are recomputed from the current
     matches.  The standings are small (a row per team and season) and are
     written whole.
     """
     stages = _Stages(spark, checkpoint)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        incremental.merge_latest(spark, batch, current_table, stage=stages.folder("matches", batch_id))
-        # a correction may move a match to another season, but never to another competition
-        touched = [r[0] for r in batch.select(S.DIVISION).distinct().collect() if r[0] is not None]
-        cur = incremental.read_current(spark, current_table).where(F.col(S.DIVISION).isin(touched))
-        played = (cur.where(F.col(S.HOME_TEAM).isNotNull() & F.col(S.AWAY_TEAM).isNotNull()
-                            & F.col(S.HOME_GOALS).isNotNull() & F.col(S.AWAY_GOALS).isNotNull())
-                  .withColumn("season_year", season_year(S.SEASON)))
+        incremental.add_latest(spark, batch, current_table, stage=stages.folder("matches", batch_id))
+        rows = incremental.read_deliveries(spark, current_table).withColumn("season_year", season_year(S.SEASON))
+        # A correction may move a match to another season, but never to another month.  So the seasons of all
+        # versions count as touched, and months are read whole before the latest version of a match is picked.
+        month, year = F.col(incremental.MONTH), F.col("season_year")
+        delivered = incremental.distinct_values(incremental.with_month(batch), incremental.MONTH)
+        touched = incremental.distinct_values(rows.where(incremental.one_of(month, delivered)), "season_year")
+        months = incremental.distinct_values(rows.where(incremental.one_of(year, touched)), incremental.MONTH)
+        played = played_matches(rows.where(incremental.one_of(month, months))).where(incremental.one_of(year, touched))
         fresh = results.league_standings(league_only(played, competitions))
         if incremental.path_exists(spark, standings_table):
             old = spark.read.parquet(standings_table)
-            fresh = old.where(~F.col(S.DIVISION).isin(touched)).unionByName(fresh.select(*old.columns))
+            fresh = old.where(~incremental.one_of(year, touched)).unionByName(fresh.select(*old.columns))
         staged = incremental.materialise(fresh, stages.folder("standings", batch_id))
         staged.write.mode("overwrite").parquet(standings_table)
     return _start(source, merge, checkpoint, "append", available_now, None)

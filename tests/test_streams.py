@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchlake import schema as S
-from pitchlake.operators import current
+from pitchlake.operators import current, results
 from pitchlake.plans import incremental
 from pitchlake.session import run_folder
 from pitchlake.sources import tables
@@ -51,3 +51,14 @@ def test_interrupted_merge_is_completed(spark, small, league):
     incremental.materialise(incremental.with_month(rows), f"{root}/stage")
     incremental.add_latest(spark, two, f"{root}/matches", stage=f"{root}/stage")
     assert incremental.read_current(spark, f"{root}/matches").count() == 2
+
+
+def test_standings_recompute_only_touched_seasons(spark, small, league, monkeypatch):
+    seen, standings = [], results.league_standings
+    monkeypatch.setattr(results, "league_standings", lambda rows: seen.append(sorted(r[0] for r in rows.select("season_year").distinct().collect())) or standings(rows))
+    root, comps = run_folder(spark, "touched-seasons"), tables.competitions(spark, small)
+    # "Moved" changes its season after its first delivery; the last delivery is of its old season
+    rows = delivered(spark, small, league, root, [("One", "2018-2019", 3), ("Moved", "2019-2020", 2), ("Moved", "2020-2021", 0), ("Two", "2019-2020", 1), ("One", "2018-2019", 0)])
+    jobs.run_available(jobs.live_standings(spark, jobs.delivery_stream(spark, f"{root}/watch", 1), comps, f"{root}/matches", f"{root}/standings", f"{root}/checkpoint"))
+    assert seen[1] == [2019] and seen[-1] == [2018]
+    assert_same_rows(spark_rows(spark.read.parquet(f"{root}/standings")), spark_rows(standings(current.league_only(current.played_matches(rows), comps))))
