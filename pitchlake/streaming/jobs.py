@@ -92,7 +92,7 @@ def current_matches(spark: SparkSession, source: DataFrame, table: str, checkpoi
                     available_now: bool = True) -> StreamingQuery:
     """Merge each micro-batch into the current-state match table (latest delivery per key).
 
-    Read the table with ``incremental.read_latest``.  Merged partitions are
+    Read the table with ``incremental.read_current``.  Merged partitions are
     staged per micro-batch before they replace the table's, so a batch replayed
     after a crash completes the same replacement.
     """

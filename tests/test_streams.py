@@ -39,7 +39,7 @@ def test_table_is_not_rewritten_for_each_small_batch(spark, small, league, monke
     rows = delivered(spark, small, league, root, [(name, "2019-2020", k) for k, name in enumerate(["One", "Two", "One", "Three", "Two", "One", "Four", "One"])])
     jobs.run_available(jobs.current_matches(spark, jobs.delivery_stream(spark, f"{root}/watch", 1), f"{root}/matches", f"{root}/checkpoint"))
     assert len(merges) <= 4
-    assert_same_rows(spark_rows(incremental.read_latest(spark, f"{root}/matches")), spark_rows(current.latest_per_key(rows)))
+    assert_same_rows(spark_rows(incremental.read_current(spark, f"{root}/matches")), spark_rows(current.latest_per_key(rows)))
 
 
 def test_interrupted_merge_is_completed(spark, small, league):
@@ -50,7 +50,7 @@ def test_interrupted_merge_is_completed(spark, small, league):
     # the second batch stopped after it had staged both matches
     incremental.materialise(incremental.with_month(rows), f"{root}/stage")
     incremental.add_latest(spark, two, f"{root}/matches", stage=f"{root}/stage")
-    assert incremental.read_current(spark, f"{root}/matches").count() == 2
+    assert spark.read.parquet(f"{root}/matches").count() == 2
 
 
 def test_standings_recompute_only_touched_seasons(spark, small, league, monkeypatch):
