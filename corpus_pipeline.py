@@ -23,13 +23,17 @@ LEAST_SCORE = 0.3
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a last column that numbers the rows, as doc_ids may repeat or be null.
+    """``docs`` with a last column that tells the rows apart: their doc_ids, or new numbers if doc_ids repeat or are null.
 
-    Stored, since a second reading of ``docs`` could number them otherwise.
+    Only new numbers need a stored copy of all texts, since a second reading of
+    ``docs`` could number the rows otherwise.
     """
     name = "row"
     while name in map(str.lower, docs.columns):
         name += "_"
+    number = F.col("doc_id").try_cast("long")
+    if docs.groupBy(number.alias("number")).count().where("number is null or count > 1").isEmpty():
+        return docs.withColumn(name, number)
     return stored(docs.withColumn(name, F.monotonically_increasing_id()))
 
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import random
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 import corpus_pipeline
@@ -18,6 +22,20 @@ def test_one_row_of_each_text_stays(spark, documents_of, prose, stage):
     assert sorted(x.text for x in kept.collect()) == sorted([a, b, c, d])
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies])
+def test_texts_with_ids_of_their_own_are_not_stored_again(spark, documents_of, stage):
+    r = random.Random(8)
+    texts = [" ".join(r.randbytes(3000).hex() for _ in range(8)) for _ in range(40)]  # long invented words
+    docs = documents_of([(k, text) for k, text in enumerate(texts + texts[:2])])
+
+    def stored_bytes() -> int:
+        return sum(p.stat().st_size for p in Path(urlparse(spark.sparkContext.getCheckpointDir()).path).rglob("*") if p.is_file())
+
+    before = stored_bytes()
+    assert stage(spark, docs, "").count() == len(texts)
+    assert stored_bytes() - before < sum(map(len, texts)) / 2
+
+
 LETTERS = {"en": "abcdefgh", "de": "stuvwxyz"}
 
 
