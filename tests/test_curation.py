@@ -6,6 +6,7 @@ import datetime as dt
 
 from pitchlake import schema as S
 from pitchlake.operators.curation import curated_matches
+from pitchlake.operators.quality import exact_duplicates
 
 
 def test_a_corrected_spelling_replaces_the_earlier_delivery(spark):
@@ -18,3 +19,19 @@ def test_a_corrected_spelling_replaces_the_earlier_delivery(spark):
     (found,) = curated_matches(spark.createDataFrame(rows, S.RECORD_SCHEMA)).collect()
     assert (found.HomeTeam, found.AwayTeam, found.Season, found.FullTimeHomeTeamGoals, found.FullTimeResult) == ("Alder", "Birch", "2019-2020", 1, "D")
     assert found.HomeTeamShots is None and found.B365Draw is None and found.LoadedAt == dt.datetime(2020, 1, 2)
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_equal_rows_are_found_without_shuffling_whole_rows(spark):
+    def row(**values):
+        return tuple({S.DIVISION: "C1", S.HOME_TEAM: "Alder", S.AWAY_TEAM: "Birch", **values}.get(c) for c in S.RECORD_COLUMNS)
+
+    nan = float("nan")
+    rows = [row(B365Draw=nan), row(B365Draw=nan), row(B365Draw=0.0), row(B365Draw=-0.0), row(HomeTeamShots=1), row(AwayTeamShots=1), row()]
+    found = exact_duplicates(spark.createDataFrame(rows, S.RECORD_SCHEMA))
+    assert sorted(r.copies for r in found.collect()) == [2, 2]
+    (grouped,) = [line for line in _plan(found).splitlines() if "Aggregate" in line]
+    assert "B365Draw" not in grouped.split("], [")[0]
