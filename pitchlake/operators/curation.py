@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,14 +36,15 @@ def team_spellings(records: DataFrame) -> DataFrame:
     return counts.groupBy(F.lower("spelling").alias("key")).agg(F.min_by("spelling", F.struct(-F.col("sides"), "spelling")).alias("spelling"))
 
 
-def curated_matches(records: DataFrame) -> DataFrame:
+def curated_matches(records: DataFrame, columns: Sequence[str] = S.RECORD_COLUMNS) -> DataFrame:
     """One row per Division, Date and unified team names: the latest delivery, with its values cleaned.
 
     Of rows loaded at one time the first by stored team names counts.  Rows without
     two team names are left out (see ``has_both_teams``).  The season becomes ``Y-Z``
     with Z = Y + 1, the result what the goals say; statistics and odds that were not
     recorded are NULL.  Spellings are unified before the latest delivery is
-    picked, so a correction of a name replaces the earlier row.
+    picked, so a correction of a name replaces the earlier row.  ``columns`` are those
+    returned; fewer of them keep the shuffle narrow.
     """
     names = broadcast_if_small(team_spellings(records).checkpoint())
     named = records.where(has_both_teams())
@@ -49,15 +52,16 @@ def curated_matches(records: DataFrame) -> DataFrame:
         named = named.join(names.select(F.col("key").alias(f"{side}_key"), F.col("spelling").alias(side)),
                            team_key(F.col(team)) == F.col(f"{side}_key")).drop(f"{side}_key")
     order = F.struct(-F.unix_micros(F.col(S.LOADED_AT).cast("timestamp")), S.HOME_TEAM, S.AWAY_TEAM)
+    needed = {*columns, *((S.HOME_GOALS, S.AWAY_GOALS) if S.RESULT in columns else ()), S.SEASON} - {*S.MATCH_KEY, S.RESULT}
     picked = named.groupBy(S.DIVISION, S.DATE, "home", "away").agg(
-        F.min_by(F.struct(*[c for c in S.RECORD_COLUMNS if c not in (S.DIVISION, S.DATE)]), order).alias("row"))
+        F.min_by(F.struct(*[c for c in S.RECORD_COLUMNS if c in needed]), order).alias("row"))
     rows = picked.select(S.DIVISION, S.DATE, "home", "away", "row.*")
     year = season_year(S.SEASON)
     cleaned = {S.HOME_TEAM: F.col("home"), S.AWAY_TEAM: F.col("away"),
                S.SEASON: F.concat(F.lpad(year.cast("string"), 4, "0"), F.lit("-"), F.lpad((year + 1).cast("string"), 4, "0")),
                S.RESULT: score_outcome(S.HOME_GOALS, S.AWAY_GOALS),
                **{c: recorded(c) for c in S.STAT_COLUMNS}, **{c: F.nanvl(c, F.lit(None).cast("double")) for c in S.ODDS_COLUMNS}}
-    return rows.select(*[cleaned.get(c, F.col(c)).alias(c) for c in S.RECORD_COLUMNS])
+    return rows.select(*[cleaned.get(c, F.col(c)).alias(c) for c in columns])
 
 
 def fixture_gaps(matches: DataFrame, competitions: DataFrame) -> DataFrame:

@@ -527,7 +527,8 @@ def curated_match_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def league_fixture_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Fixtures of every league season that have no result or more than one."""
-    return curation.fixture_gaps(curation.curated_matches(tables.match_records(spark, folder)), tables.competitions(spark, folder))
+    matches = curation.curated_matches(tables.match_records(spark, folder), (*S.MATCH_KEY, S.SEASON, S.HOME_GOALS, S.AWAY_GOALS))
+    return curation.fixture_gaps(matches, tables.competitions(spark, folder))
 
 
 def season_table_change_log(spark: SparkSession, folder: str) -> DataFrame:

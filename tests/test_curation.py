@@ -25,6 +25,15 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_only_wanted_columns_are_carried(spark):
+    records = spark.createDataFrame([], S.RECORD_SCHEMA)
+    wanted = (*S.MATCH_KEY, S.SEASON, S.HOME_GOALS)
+    narrow = curated_matches(records, wanted)
+    assert narrow.columns == list(wanted)
+    (picked,) = [line for line in _plan(narrow).splitlines() if "min_by" in line]
+    assert "B365Draw" not in picked and S.HOME_GOALS in picked
+
+
 def test_equal_rows_are_found_without_shuffling_whole_rows(spark):
     def row(**values):
         return tuple({S.DIVISION: "C1", S.HOME_TEAM: "Alder", S.AWAY_TEAM: "Birch", **values}.get(c) for c in S.RECORD_COLUMNS)
