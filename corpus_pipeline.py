@@ -10,8 +10,9 @@ back, so a lost executor costs no more than the stage at hand.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.llm import exact_dedup, language_id, mixing, ngram_join, packing
@@ -49,6 +50,14 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(keys_for_join(rows), number, "left_anti").select(*docs.columns[:-1])
 
 
+def _one_of_each(docs: DataFrame, groups: DataFrame, group: str, pick: Callable[[str, str], Column]) -> DataFrame:
+    """Numbered ``docs`` with the row of each group that ``pick`` takes by their stored order, and without the numbers."""
+    groups = stored(groups.select("doc_id", group))
+    order = docs.select(F.col(docs.columns[-1]).alias("doc_id"), F.monotonically_increasing_id().alias("at"))
+    stays = groups.join(order, "doc_id").groupBy(group).agg(pick("doc_id", "at").alias("doc_id")).select("doc_id")
+    return _without(docs, groups.select("doc_id").join(stays, "doc_id", "left_anti"))
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language that their labels teach; those without letters or a clear language go."""
     network = language_id.train(docs.where(~language_id.held_out(F.col("doc_id"))))
@@ -58,16 +67,16 @@ def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One row of each text."""
+    """The last row of each text."""
     docs = _numbered(docs)
     rows = _by_row(docs)
-    return _without(docs, exact_dedup.exact_duplicates(rows, exact_dedup.arrival_halves(rows)).where("not kept"))
+    return _one_of_each(docs, exact_dedup.exact_duplicates(rows, exact_dedup.arrival_halves(rows)), "keep_id", F.max_by)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One row of each group of near duplicates."""
+    """The first row of each group of near duplicates."""
     docs = _numbered(docs)
-    return _without(docs, ngram_join.near_duplicates(_by_row(docs)).where("doc_id <> component_id"))
+    return _one_of_each(docs, ngram_join.near_duplicates(_by_row(docs)), "component_id", F.min_by)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
