@@ -1,10 +1,10 @@
 """Current matches: the latest delivery of each match, and per-team views of them.
 
 A match is identified by (Division, Date, HomeTeam, AwayTeam); a later
-delivery (greater LoadedAt) replaces earlier ones.  The latest row is picked
-with ``max_by`` inside a group-by, a declarative aggregate with partial
-(map-side) aggregation, so a heavily re-delivered match is reduced before the
-shuffle and never sorted as a whole.
+delivery (greater LoadedAt) replaces earlier ones.  Few deliveries share a match,
+so rows are dealt out by match first and the latest one is then picked in each
+shuffled partition.  Picking in the input splits too would sort each of them as
+a whole, which takes far more memory and hardly reduces the rows.
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ def latest_per_key(df: DataFrame, key: Sequence[str] = S.MATCH_KEY, order: str =
     cols = list(columns) if columns is not None else list(df.columns)
     rest = [c for c in cols if c not in key and c != order]
     value = F.struct(F.col(order).alias(order), *[F.col(f"`{c}`").alias(c) for c in rest])
-    picked = df.groupBy(*key).agg(F.max_by(value, order).alias("_row"))
     wanted = [c for c in df.columns if c in set(cols) | set(key) | {order}]
+    picked = df.select(*[F.col(f"`{c}`") for c in wanted]).repartition(*key).groupBy(*key).agg(F.max_by(value, order).alias("_row"))
     return picked.select(*[(F.col(c) if c in key else F.col(f"_row.`{c}`")).alias(c) for c in wanted])
 
 
@@ -87,10 +87,11 @@ def match_versions(records: DataFrame) -> DataFrame:
     just before it (NULL equals NULL, NaN equals NaN).  ``valid_to`` is NULL
     for the latest version.  Copies loaded at one time are one delivery and
     are dropped first, so a window holds only a match's distinct deliveries.
+    Rows are dealt out by match once, which serves both steps.
     """
     key = list(S.MATCH_KEY)
     compared = F.struct(*[F.col(c) for c in S.MATCH_COLUMNS if c not in key])
-    deliveries = records.select(S.DIVISION, *S.MATCH_COLUMNS, S.LOADED_AT).dropDuplicates([*key, S.LOADED_AT])
+    deliveries = records.select(S.DIVISION, *S.MATCH_COLUMNS, S.LOADED_AT).repartition(*key).dropDuplicates([*key, S.LOADED_AT])
     in_order = Window.partitionBy(*key).orderBy(S.LOADED_AT)
     starts = (deliveries.withColumn("_before", F.lag(compared).over(in_order))
               .where(F.col("_before").isNull() | ~F.col("_before").eqNullSafe(compared)))

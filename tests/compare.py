@@ -73,3 +73,8 @@ def assert_same_rows(actual, expected, rel: float = 1e-7) -> None:
         rows_e = sorted(rows_e, key=_key)
         for x, y in zip(rows_a, rows_e):
             assert _close(x, y, rel), f"values differ: {x} != {y}"
+
+
+def before_and_between_shuffles(df) -> list[str]:
+    """The physical plan of ``df``, cut at its shuffles: the last part reads the input."""
+    return df._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning")

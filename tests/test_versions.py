@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from pitchlake import schema as S
 from pitchlake.operators.cleaning import fill_stat_sentinel
-from pitchlake.operators.current import match_versions
+from pitchlake.operators.current import latest_per_key, match_versions
 from pitchlake.plans import jobs
 from pitchlake.session import run_folder
 from pitchlake.sources import lake, tables
-from tests.compare import assert_same_rows, spark_rows
+from tests.compare import assert_same_rows, before_and_between_shuffles, spark_rows
 
 
 def test_versions_skip_copies_and_keep_returns_to_earlier_values(spark):
@@ -30,6 +30,16 @@ def test_versions_skip_copies_and_keep_returns_to_earlier_values(spark):
     assert got == {("A", 1): (1, 1, 3), ("A", 2): (None, 3, 4), ("A", 3): (1, 4, None), (None, 1): (2, 1, None)}
 
 
+def test_versions_shuffle_whole_rows_once(spark, small):
+    parts = before_and_between_shuffles(match_versions(tables.match_records(spark, small)))
+    assert len(parts) == 2 and "Sort" not in parts[-1]
+
+
+def test_latest_rows_are_picked_without_sorting_input_splits(spark, small):
+    parts = before_and_between_shuffles(latest_per_key(tables.match_records(spark, small)))
+    assert len(parts) == 2 and "Sort" not in parts[-1]
+
+
 def test_season_job_reads_a_table_of_doubles_by_name(spark, small):
     records = tables.match_records(spark, small).where(F.col(S.DATE) >= "2015-01-01")
     doubles = records.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(float("nan"))) for c in S.STAT_COLUMNS})
