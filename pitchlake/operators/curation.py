@@ -53,8 +53,9 @@ def curated_matches(records: DataFrame, columns: Sequence[str] = S.RECORD_COLUMN
                            team_key(F.col(team)) == F.col(f"{side}_key")).drop(f"{side}_key")
     order = F.struct(-F.unix_micros(F.col(S.LOADED_AT).cast("timestamp")), S.HOME_TEAM, S.AWAY_TEAM)
     needed = {*columns, *((S.HOME_GOALS, S.AWAY_GOALS) if S.RESULT in columns else ()), S.SEASON} - {*S.MATCH_KEY, S.RESULT}
-    picked = named.groupBy(S.DIVISION, S.DATE, "home", "away").agg(
-        F.min_by(F.struct(*[c for c in S.RECORD_COLUMNS if c in needed]), order).alias("row"))
+    # Few rows share a match: dealt out by match first, they are sorted in shuffled partitions, not also in whole input splits.
+    match = (S.DIVISION, S.DATE, "home", "away")
+    picked = named.repartition(*match).groupBy(*match).agg(F.min_by(F.struct(*[c for c in S.RECORD_COLUMNS if c in needed]), order).alias("row"))
     rows = picked.select(S.DIVISION, S.DATE, "home", "away", "row.*")
     year = season_year(S.SEASON)
     cleaned = {S.HOME_TEAM: F.col("home"), S.AWAY_TEAM: F.col("away"),

@@ -7,6 +7,7 @@ import datetime as dt
 from pitchlake import schema as S
 from pitchlake.operators.curation import curated_matches
 from pitchlake.operators.quality import exact_duplicates
+from tests.compare import before_and_between_shuffles
 
 
 def test_a_corrected_spelling_replaces_the_earlier_delivery(spark):
@@ -21,6 +22,11 @@ def test_a_corrected_spelling_replaces_the_earlier_delivery(spark):
     assert found.HomeTeamShots is None and found.B365Draw is None and found.LoadedAt == dt.datetime(2020, 1, 2)
 
 
+def test_curated_rows_are_picked_without_sorting_input_splits(spark):
+    parts = before_and_between_shuffles(curated_matches(spark.createDataFrame([], S.RECORD_SCHEMA).repartition(2)))
+    assert "Sort" in parts[0] and "Sort" not in parts[1]
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
