@@ -67,6 +67,13 @@ def test_external_table_over_glob_sees_new_objects(spark):
     assert_same_rows(rows_of(lake.scan_table(spark, "test.ext")), rows_of(df))
 
 
+def test_split_objects_are_written_from_rows_dealt_out_by_value(spark):
+    root = run_folder(spark, "test-split")
+    rows = records(spark, ODD_ROWS * 4).repartition(4)
+    assert lake.publish_split(rows, root, "raw", S.DIVISION) == ["C1", "C2"]
+    assert [sum(f.endswith(".parquet") for f in os.listdir(f"{root}/raw/{name}.parquet")) for name in ("C1", "C2")] == [1, 1]
+
+
 def test_partitioned_replace_leaves_nothing_stale(spark):
     cfg = jobs.LakeConfig(root=run_folder(spark, "test-partitioned"))
     location = cfg.table_location("test.by_date")
