@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchlake.llm.tables import stored
+from pitchlake.llm.tables import small_text_batches, stored
 
 SEQUENCE = 2048
 KNOWN_BYTES = 48 << 20
@@ -233,7 +233,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = SEQUENCE) -> D
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     with open(tokenizer, encoding="utf-8") as file:  # here only: tasks get the text
         text = docs.sparkSession.sparkContext.broadcast(file.read())
-    pieces = stored(docs.mapInArrow(_pieces(text, length), "doc_id long, piece int, start long, length long, ids_crc32 long"))
+    with small_text_batches(docs.sparkSession):
+        pieces = stored(docs.mapInArrow(_pieces(text, length), "doc_id long, piece int, start long, length long, ids_crc32 long"))
 
     # one length may hold most documents: ranks are counted in lots, and each lot starts where the ones before it end
     lots = pieces.count() // RANKED_ROWS + 1

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +12,8 @@ from pitchlake.session import ensure_checkpoint_dir
 
 # Key columns of 8 to 40 bytes a row: at most about 40 MB are broadcast.
 BROADCAST_ROWS = 1_000_000
+# Whole texts go to Python in batches of so many rows; a batch is held by Spark and by Python at once.
+TEXTS_PER_BATCH = 500
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,3 +34,15 @@ def stored(df: DataFrame) -> DataFrame:
 def keys_for_join(keys: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """Narrow, stored ``keys`` marked for broadcast if they are at most ``rows``; more are joined by shuffle."""
     return F.broadcast(keys) if keys.limit(rows + 1).count() <= rows else keys.hint("merge")
+
+
+@contextmanager
+def small_text_batches(spark: SparkSession, rows: int = TEXTS_PER_BATCH) -> Iterator[None]:
+    """Jobs run inside hand Python at most ``rows`` rows at once; the session's own setting returns afterwards."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = int(spark.conf.get(name))
+    spark.conf.set(name, min(before, rows) if before > 0 else rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -6,15 +6,22 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from pitchlake.llm import packing
 from pitchlake.llm.packing import WordEncoder, pack_documents, packing_plan
+from pitchlake.llm.tables import small_text_batches
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def _batch_sizes(batches):
+    for batch in batches:
+        yield pa.RecordBatch.from_pydict({"n": [batch.num_rows]})
+
+
 def test_encoder_gives_the_tokenizers_ids(data_root):
     import duckdb
 
@@ -66,3 +73,11 @@ def test_pieces_round_trip(spark, documents_of):
         assert pieces == sorted(expected * [r[0] for r in rows].count(doc))
     assert len({(x.sequence_id, x.offset) for x in found}) == len(found)
     assert pack_documents(documents_of(rows).where("false"), PATH).count() == 0
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    with small_text_batches(spark, 10):
+        sizes = spark.range(0, 95, 1, 1).mapInArrow(_batch_sizes, "n long").collect()
+    assert [r.n for r in sizes] == [10] * 9 + [5] and spark.conf.get(name) == before
